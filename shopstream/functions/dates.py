@@ -1,8 +1,10 @@
 """Sale times: parsing export and message text, and calendar parts.
 
-Sale times are the shop's wall clock. Parsed values are built field by field
-with ``try_make_timestamp_ntz`` so no zone is ever applied and an impossible
-time (13th month, 30 February, 25 o'clock) gives null instead of an error.
+Sale times are the shop's wall clock. Jobs pin the session zone to UTC
+(``shopstream.session.use_wall_clock``), so a parsed time is stored and shown
+exactly as written. Each accepted form is first matched by a regular
+expression, then parsed by Spark's strict datetime parser, which turns an
+impossible time (13th month, 30 February, hour 24, second 60) into null.
 """
 
 from __future__ import annotations
@@ -10,47 +12,30 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# month/day/year hour:minute; one or two digits for month, day and hour,
-# two or four for the year, two for the minute.
-US_MINUTE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2}|[0-9]{4}) ([0-9]{1,2}):([0-9]{2})$"
+# month/day/two-digit-year hour:minute; the year means 20yy.
+US_SHORT_YEAR = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{2} [0-9]{1,2}:[0-9]{2}$"
+# month/day/four-digit-year hour:minute.
+US_LONG_YEAR = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}$"
 # yyyy-MM-dd HH:mm:ss
-ISO_SECOND = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+ISO_SECOND = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
+ISO_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
-def _part(text: Column, pattern: str, group: int) -> Column:
-    return F.regexp_extract(text, pattern, group).try_cast("int")
 
-
-def _wall_clock(year: Column, month: Column, day: Column, hour: Column, minute: Column, second: Column) -> Column:
-    # make_timestamp reads second 60 as the next minute; a real time stops at 59.
-    built = F.try_make_timestamp_ntz(year, month, day, hour, minute, second)
-    return F.when(second < 60, built)
+def _parse(text: Column, pattern: str, fmt: str) -> Column:
+    return F.when(text.rlike(pattern), F.try_to_timestamp(text, F.lit(fmt)))
 
 
 def parse_iso_wall_clock(text: Column) -> Column:
-    """``yyyy-MM-dd HH:mm:ss`` text to a wall-clock ``timestamp_ntz``, else null."""
-    p = ISO_SECOND
-    parsed = _wall_clock(
-        _part(text, p, 1), _part(text, p, 2), _part(text, p, 3),
-        _part(text, p, 4), _part(text, p, 5), _part(text, p, 6),
-    )
-    return F.when(text.rlike(p), parsed)
+    """``yyyy-MM-dd HH:mm:ss`` text to a sale time, else null."""
+    return _parse(text, ISO_SECOND, ISO_FORMAT)
 
 
 def parse_us_wall_clock(text: Column) -> Column:
-    """``M/d/yy H:mm`` or ``M/d/yyyy H:mm`` text to ``timestamp_ntz``, else null.
-
-    A two-digit year means 20yy.
-    """
-    p = US_MINUTE
-    year_text = F.regexp_extract(text, p, 3)
-    year = F.when(F.length(year_text) == 2, F.lit(2000) + year_text.try_cast("int")).otherwise(
-        year_text.try_cast("int")
-    )
-    parsed = _wall_clock(
-        year, _part(text, p, 1), _part(text, p, 2), _part(text, p, 4), _part(text, p, 5), F.lit(0)
+    """``M/d/yy H:mm`` (year 20yy) or ``M/d/yyyy H:mm`` text to a sale time, else null."""
+    return F.coalesce(
+        _parse(text, US_SHORT_YEAR, "M/d/yy H:mm"), _parse(text, US_LONG_YEAR, "M/d/yyyy H:mm")
     )
-    return F.when(text.rlike(p), parsed)
 
 
 def parse_export_date(text: Column) -> Column:
@@ -59,10 +44,10 @@ def parse_export_date(text: Column) -> Column:
 
 
 def as_sale_time(wall_clock: Column) -> Column:
-    """Wall-clock ``timestamp_ntz`` to the ``timestamp`` carried by sale lines.
+    """A stored wall-clock time (``timestamp_ntz`` or ``timestamp``) as a sale time.
 
-    The session zone is UTC (see ``shopstream.session.use_wall_clock``), so the
-    displayed value is the wall clock unchanged.
+    Sale times are ``timestamp`` values in a UTC session, so the displayed
+    value is the wall clock unchanged.
     """
     return wall_clock.cast("timestamp")
 

@@ -1,10 +1,12 @@
 """Decode, validate and encode sale messages.
 
 A message value is UTF-8 JSON text of one object with the six sale keys.
-Validation parses each value once into a ``VARIANT`` and reads the JSON type
-of every field from it, so a quantity sent as the string ``"3"``, a float id,
-or an integer too large for its column are told apart from good values
-without any Python code.
+Validation parses each value with ``from_json`` twice, both JVM-side: once
+into a struct of ``VARIANT`` fields, which keeps every field's JSON value and
+type (a quantity sent as the string ``"3"`` stays a string), and once into
+64- and 32-bit integers, which rejects ids and quantities written as floats
+(``2.0``), as strings, or too large for their column. No Python code runs per
+message.
 
 Outcomes, checked in this order:
 
@@ -13,6 +15,9 @@ Outcomes, checked in this order:
 * ``missing``: one of the six keys is absent or JSON null;
 * ``bad_value``: a field has the wrong JSON type or does not fit its column;
 * ``valid``.
+
+Keys match case-sensitively; other keys are ignored. When a key repeats, its
+last value counts.
 """
 
 from __future__ import annotations
@@ -32,6 +37,11 @@ VALID = "valid"
 OUTCOMES = (EMPTY, MALFORMED, MISSING, BAD_VALUE, VALID)
 
 _JSON_OBJECT_START = r"^[ \t\r\n]*\{"
+_JSON_NUMBER_START = r"^-?[0-9]"
+_CORRUPT = "_corrupt"
+_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
+_AS_VARIANTS = ", ".join(f"{k} variant" for k in SALE_FIELDS) + f", {_CORRUPT} string"
+_AS_INTEGERS = f"Sale_ID bigint, Quantity_Sold int, {_CORRUPT} string"
 
 
 def message_text(value: Column) -> Column:
@@ -39,16 +49,12 @@ def message_text(value: Column) -> Column:
     return value.cast("string")
 
 
-def _field(doc: Column, key: str) -> Column:
-    return F.try_variant_get(doc, f"$.{key}", "variant")
-
+def _is_json_string(field: Column) -> Column:
+    return F.to_json(field).startswith('"')
 
-def _json_type(doc: Column, key: str) -> Column:
-    return F.schema_of_variant(_field(doc, key))
 
-
-def _is_number(type_name: Column) -> Column:
-    return (type_name == "BIGINT") | (type_name == "DOUBLE") | type_name.startswith("DECIMAL")
+def _is_json_number(field: Column) -> Column:
+    return F.to_json(field).rlike(_JSON_NUMBER_START)
 
 
 def parse_sale_messages(messages: DataFrame, value_column: str = "value") -> DataFrame:
@@ -56,8 +62,8 @@ def parse_sale_messages(messages: DataFrame, value_column: str = "value") -> Dat
 
     Works on batch and streaming DataFrames alike; the typed fields are null
     unless the outcome is ``valid``. The work is staged in three projections
-    (parse, read fields, decide) so each JSON value is parsed once and every
-    field is read once.
+    (parse, read fields, decide), so each value is parsed once per schema and
+    each field is read once.
     """
     raw = F.col(value_column)
     text = message_text(raw)
@@ -65,55 +71,47 @@ def parse_sale_messages(messages: DataFrame, value_column: str = "value") -> Dat
         {
             "Value": text,
             "_empty": raw.isNull() | (F.length(raw) == 0),
-            "_doc": F.when(
-                F.is_valid_utf8(text) & text.rlike(_JSON_OBJECT_START), F.try_parse_json(text)
-            ),
+            "_object": F.coalesce(F.is_valid_utf8(text) & text.rlike(_JSON_OBJECT_START), F.lit(False)),
+            "_v": F.from_json(text, _AS_VARIANTS, _PARSE_OPTIONS),
+            "_i": F.from_json(text, _AS_INTEGERS, _PARSE_OPTIONS),
         }
     )
-    doc = F.col("_doc")
+    v = {key: F.col(f"_v.{key}") for key in SALE_FIELDS}
+    missing = F.lit(False)
+    for key in SALE_FIELDS:
+        missing = missing | v[key].isNull() | F.is_variant_null(v[key])
     fields = parsed.withColumns(
         {
-            **{f"_v_{key}": _field(doc, key) for key in SALE_FIELDS},
-            "_sale_id": F.try_variant_get(doc, "$.Sale_ID", "bigint"),
-            "_quantity": F.try_variant_get(doc, "$.Quantity_Sold", "int"),
-            "_product": F.try_variant_get(doc, "$.Product", "string"),
-            "_price": F.try_variant_get(doc, "$.Each_Price", PRICE.simpleString()),
-            "_amount": F.try_variant_get(doc, "$.Sales", MONEY.simpleString()),
-            "_date": parse_iso_wall_clock(F.try_variant_get(doc, "$.Sale_Date", "string")),
+            "_malformed": ~F.col("_object") | F.col("_v").isNull() | F.col(f"_v.{_CORRUPT}").isNotNull(),
+            "_missing": missing,
+            "_sale_id": F.col("_i.Sale_ID"),
+            "_quantity": F.col("_i.Quantity_Sold"),
+            "_product": F.when(_is_json_string(v["Product"]), F.try_variant_get(v["Product"], "$", "string")),
+            "_price": F.when(
+                _is_json_number(v["Each_Price"]), F.try_variant_get(v["Each_Price"], "$", PRICE.simpleString())
+            ),
+            "_amount": F.when(
+                _is_json_number(v["Sales"]), F.try_variant_get(v["Sales"], "$", MONEY.simpleString())
+            ),
+            "_date": F.when(
+                _is_json_string(v["Sale_Date"]),
+                parse_iso_wall_clock(F.try_variant_get(v["Sale_Date"], "$", "string")),
+            ),
         }
     )
-    missing = F.lit(False)
-    for key in SALE_FIELDS:
-        value = F.col(f"_v_{key}")
-        missing = missing | value.isNull() | F.is_variant_null(value)
-
-    def json_type(key: str) -> Column:
-        return F.schema_of_variant(F.col(f"_v_{key}"))
-
-    good = (
-        (json_type("Sale_ID") == "BIGINT")
-        & F.col("_sale_id").isNotNull()
-        & (json_type("Quantity_Sold") == "BIGINT")
-        & F.col("_quantity").isNotNull()
-        & (json_type("Product") == "STRING")
-        & _is_number(json_type("Each_Price"))
-        & F.col("_price").isNotNull()
-        & _is_number(json_type("Sales"))
-        & F.col("_amount").isNotNull()
-        & (json_type("Sale_Date") == "STRING")
-        & F.col("_date").isNotNull()
-    )
+    typed = ("_sale_id", "_quantity", "_product", "_price", "_amount", "_date")
+    good = F.lit(True)
+    for c in typed:
+        good = good & F.col(c).isNotNull()
     outcome = (
         F.when(F.col("_empty"), F.lit(EMPTY))
-        .when(doc.isNull(), F.lit(MALFORMED))
-        .when(missing, F.lit(MISSING))
+        .when(F.col("_malformed"), F.lit(MALFORMED))
+        .when(F.col("_missing"), F.lit(MISSING))
         .when(~good, F.lit(BAD_VALUE))
         .otherwise(F.lit(VALID))
     )
     decided = fields.withColumn("Outcome", outcome)
     is_valid = F.col("Outcome") == VALID
-    temporary = ["_empty", "_doc", "_sale_id", "_quantity", "_product", "_price", "_amount", "_date"]
-    temporary += [f"_v_{key}" for key in SALE_FIELDS]
     return decided.withColumns(
         {
             "Sale_ID": F.when(is_valid, F.col("_sale_id")),
@@ -123,19 +121,31 @@ def parse_sale_messages(messages: DataFrame, value_column: str = "value") -> Dat
             "Sale_Date": F.when(is_valid, as_sale_time(F.col("_date"))),
             "Sales": F.when(is_valid, F.col("_amount")),
         }
-    ).drop(*temporary)
+    ).drop("_empty", "_object", "_v", "_i", "_malformed", "_missing", *typed)
+
+
+def _rows_where(parsed: DataFrame, condition: Column, columns) -> DataFrame:
+    """Rows meeting ``condition``, projected to ``columns``.
+
+    Written as a generator over zero or one rows instead of a filter: a filter
+    on ``Outcome`` would be pushed below the projection that computes it, and
+    every reference to the parsed struct would parse the JSON text again.
+    """
+    row = F.struct(*[F.col(c) for c in columns])
+    return parsed.select(F.inline(F.when(condition, F.array(row))))
 
 
 def valid_sales(parsed: DataFrame) -> DataFrame:
     """The sale lines of valid messages, in the ``Sales`` schema."""
-    return parsed.where(F.col("Outcome") == VALID).select(*SALE_FIELDS)
+    return _rows_where(parsed, F.col("Outcome") == VALID, SALE_FIELDS)
 
 
 def message_rejects(parsed: DataFrame) -> DataFrame:
     """Invalid messages with their position, original text and reason."""
-    return parsed.where(F.col("Outcome") != VALID).select(
-        "topic", "partition", "offset", "Value", F.col("Outcome").alias("Reason")
+    rejected = _rows_where(
+        parsed, F.col("Outcome") != VALID, ["topic", "partition", "offset", "Value", "Outcome"]
     )
+    return rejected.withColumnRenamed("Outcome", "Reason")
 
 
 def encode_sale_messages(sales: DataFrame) -> DataFrame:
