@@ -14,11 +14,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopstream.operators import quantiles
 from shopstream.operators.cleaning import export_lines, is_blank, is_header
 from shopstream.schemas import EXPORT_COLUMNS, EXPORT_HEADERS
 
 QUARTILES = (0.25, 0.5, 0.75)
 
+DESCRIBE_SCHEMA = (
+    "Column string, Count bigint, Mean double, Std double, Min double, "
+    "P25 double, P50 double, P75 double, Max double"
+)
+
 
 def _unpivot(row: DataFrame, names: Sequence[str], name_col: str, value_col: str) -> DataFrame:
     return row.unpivot([], list(names), name_col, value_col)
@@ -153,12 +159,17 @@ def _stats_rows(row: DataFrame, structs: list[Column]) -> DataFrame:
     return row.select(F.inline(F.array(*structs)))
 
 
-def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+def describe_numeric(
+    df: DataFrame, columns: Sequence[str], max_distinct: int = quantiles.DEFAULT_MAX_DISTINCT
+) -> DataFrame:
     """Count, mean, sample deviation, extremes and interpolated quartiles per column.
 
-    Quartiles interpolate linearly at position ``p * (count - 1)``. They use
-    Spark's exact ``percentile``, whose buffer holds one entry per distinct
-    value of a column.
+    Quartiles interpolate linearly at position ``p * (count - 1)``. One
+    aggregate computes the moments and each column's number of distinct
+    values; columns under ``max_distinct`` get their quartiles from Spark's
+    exact ``percentile`` in a second aggregate, larger ones by distributed
+    refinement (``shopstream.operators.quantiles``). The result is four
+    numbers per column, built into a small DataFrame.
     """
     aggs = []
     for c in columns:
@@ -168,25 +179,29 @@ def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
             F.avg(x).alias(f"{c}__mean"),
             F.stddev_samp(x).alias(f"{c}__std"),
             F.min(x).alias(f"{c}__min"),
-            F.percentile(x, list(QUARTILES)).alias(f"{c}__q"),
             F.max(x).alias(f"{c}__max"),
+            F.approx_count_distinct(x).alias(f"{c}__d"),
         ]
-    row = df.agg(*aggs)
-    structs = [
-        F.struct(
-            F.lit(c).alias("Column"),
-            F.col(f"{c}__n").alias("Count"),
-            F.col(f"{c}__mean").alias("Mean"),
-            F.when(F.col(f"{c}__n") >= 2, F.col(f"{c}__std")).alias("Std"),
-            F.col(f"{c}__min").alias("Min"),
-            F.col(f"{c}__q")[0].alias("P25"),
-            F.col(f"{c}__q")[1].alias("P50"),
-            F.col(f"{c}__q")[2].alias("P75"),
-            F.col(f"{c}__max").alias("Max"),
+    stats = df.agg(*aggs).first()
+    small = [c for c in columns if stats[f"{c}__d"] <= max_distinct]
+    quartile_values: dict[str, list] = {}
+    if small:
+        row = df.agg(
+            *[F.percentile(F.col(c).cast("double"), list(QUARTILES)).alias(c) for c in small]
+        ).first()
+        quartile_values = {c: list(row[c]) if row[c] is not None else [None] * 3 for c in small}
+    for c in columns:
+        if c not in quartile_values:
+            quartile_values[c] = quantiles.exact_quantiles(df, c, QUARTILES, max_distinct=0)
+    rows = []
+    for c in columns:
+        n = stats[f"{c}__n"]
+        q = quartile_values[c]
+        rows.append(
+            (c, n, stats[f"{c}__mean"], stats[f"{c}__std"] if n >= 2 else None,
+             stats[f"{c}__min"], q[0], q[1], q[2], stats[f"{c}__max"])
         )
-        for c in columns
-    ]
-    return _stats_rows(row, structs)
+    return df.sparkSession.createDataFrame(rows, DESCRIBE_SCHEMA)
 
 
 def approx_quartiles(df: DataFrame, columns: Sequence[str], accuracy: int = 10000) -> DataFrame:

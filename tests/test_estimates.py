@@ -122,3 +122,14 @@ def test_top_values_limits_groups_before_the_shuffle(spark, data_root):
     df = exports.raw_top_values(spark, f"{data_root}/sf0.001")
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+@pytest.mark.parametrize("column", ["sale_id", "quantity_sold", "sales"])
+def test_refined_quantiles_are_exact(spark, tables, column):
+    from shopstream.operators.quantiles import exact_quantiles
+
+    frame = pd.read_parquet(f"{tables}/sale_history.parquet")
+    expected = np.percentile(frame[column].dropna().to_numpy(dtype=float), [25, 50, 75])
+    df = spark.read.parquet(f"{tables}/sale_history.parquet")
+    got = exact_quantiles(df, column, (0.25, 0.5, 0.75), max_distinct=0, max_collect=50, accuracy=100)
+    assert got == pytest.approx(list(expected))
