@@ -39,18 +39,25 @@ def backfill(
     sales: DataFrame,
     read_stock: Callable[[], DataFrame],
     store: ParquetStore,
+    sales_table: bool = True,
+    stocks_table: bool = True,
 ) -> None:
     """Load sale lines into the serving tables.
 
     Lines with a null field go to the ``history_rejects`` table instead of the
-    sales table. The stocks table is overwritten, so a rerun leaves it the same.
+    sales table. The stocks table is overwritten, so a rerun leaves it the
+    same; the history's units per product are kept as ``history_units``, the
+    opening totals of a live stream. ``sales_table`` and ``stocks_table``
+    choose which side to load.
     """
     ensure_serving_tables(spark, store)
     complete = complete_lines(sales)
-    load_sales_table(to_fact(complete), store)
-    write_table(incomplete_lines(sales), store, HISTORY_REJECTS)
-    write_table(units_by_product(complete), store, HISTORY_UNITS)
-    load_stock_table(stock_position(complete, read_stock()), store)
+    if sales_table:
+        load_sales_table(to_fact(complete), store)
+        write_table(incomplete_lines(sales), store, HISTORY_REJECTS)
+    if stocks_table:
+        write_table(units_by_product(complete), store, HISTORY_UNITS)
+        load_stock_table(stock_position(complete, read_stock()), store)
 
 
 def history_units(spark: SparkSession, store: ParquetStore) -> DataFrame:
@@ -58,8 +65,11 @@ def history_units(spark: SparkSession, store: ParquetStore) -> DataFrame:
     return read_table(spark, store, HISTORY_UNITS, "Product string, Total_Quantity_Sold bigint")
 
 
-def backfill_history(spark: SparkSession, tables: str, store: ParquetStore) -> None:
-    backfill(spark, history_sales(spark, tables), lambda: stock(spark, tables), store)
+def backfill_history(
+    spark: SparkSession, tables: str, store: ParquetStore, sales_table: bool = True, stocks_table: bool = True
+) -> None:
+    """Backfill the serving tables from the stored sales history."""
+    backfill(spark, history_sales(spark, tables), lambda: stock(spark, tables), store, sales_table, stocks_table)
 
 
 def backfill_sales_table(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:

@@ -117,53 +117,65 @@ def stream_console_preview(spark: SparkSession, tables: str, root: str | None =
     return to_fact(valid_sales(parse_sale_messages(read_sale_messages(spark, tables))))
 
 
-def build_serving_store(spark: SparkSession, tables: str, store: ParquetStore) -> None:
+def build_serving_store(
+    spark: SparkSession, tables: str, store: ParquetStore, sales: bool = True, stocks: bool = True
+) -> None:
     """Backfill the history, then ingest the whole feed on top of it.
 
-    The stocks table ends as history totals plus live totals, one row per
-    stocked product.
+    ``sales`` builds the sales table (backfilled rows plus the live stream's),
+    ``stocks`` the stocks table (history totals plus live totals, one row per
+    stocked product). Only the streams those tables need are started; the
+    full set of outputs is ``shopstream.streaming.ingest.ingest``.
     """
-    backfill_history(spark, tables, store)
+    backfill_history(spark, tables, store, sales_table=sales, stocks_table=stocks)
     settings = streams.StreamSettings(store=store, trigger=streams.CATCH_UP)
-    feed = read_message_stream(spark, table_message_source(tables))
-    queries = streams.ingest(
-        spark, feed, settings, lambda: stock(spark, tables), lambda: history_units(spark, store)
-    )
+    parsed = _parsed_feed(spark, tables)
+    queries = []
+    if sales:
+        queries.append(streams.stream_sales_table(parsed, settings))
+    if stocks:
+        queries.append(
+            streams.stream_stock_table(
+                parsed, settings, lambda: stock(spark, tables), lambda: history_units(spark, store)
+            )
+        )
     _run(spark, queries)
 
 
-def _serving(spark: SparkSession, job: str, tables: str, root: str | None) -> ParquetStore:
+def _serving(
+    spark: SparkSession, job: str, tables: str, root: str | None, sales: bool = True, stocks: bool = True
+) -> ParquetStore:
     use_wall_clock(spark)
     store = ParquetStore(root or run_folder(spark, job))
-    build_serving_store(spark, tables, store)
+    build_serving_store(spark, tables, store, sales, stocks)
     return store
 
 
 def combined_stock_positions(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
     """The stocks table counting backfilled history and live sales together."""
-    store = _serving(spark, "combined_stock_positions", tables, root)
+    store = _serving(spark, "combined_stock_positions", tables, root, sales=False)
     return read_stocks_table(spark, store)
 
 
 def live_low_stock(
     spark: SparkSession, tables: str, threshold: float = stock_ops.DEFAULT_THRESHOLD, root: str | None = None
 ) -> DataFrame:
-    store = _serving(spark, "live_low_stock", tables, root)
+    store = _serving(spark, "live_low_stock", tables, root, sales=False)
     return stock_ops.low_stock(read_stocks_table(spark, store), threshold)
 
 
 def live_sales_by_product(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
-    store = _serving(spark, "live_sales_by_product", tables, root)
+    store = _serving(spark, "live_sales_by_product", tables, root, stocks=False)
     return reports.sales_by_product(read_sales_table(spark, store))
 
 
 def live_top_products_by_month(spark: SparkSession, tables: str, n: int = 1, root: str | None = None) -> DataFrame:
-    store = _serving(spark, "live_top_products_by_month", tables, root)
+    store = _serving(spark, "live_top_products_by_month", tables, root, stocks=False)
     return reports.top_products_by_month(read_sales_table(spark, store), n)
 
 
 def live_monthly_sales(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
-    store = _serving(spark, "live_monthly_sales", tables, root)
+    store = _serving(spark, "live_monthly_sales", tables, root, stocks=False)
     return reports.sales_by_period(read_sales_table(spark, store), "month")
 
 
@@ -171,7 +183,7 @@ def live_refill_by_month(
     spark: SparkSession, tables: str, n: int = 5, threshold: float = stock_ops.DEFAULT_THRESHOLD,
     root: str | None = None,
 ) -> DataFrame:
-    store = _serving(spark, "live_refill_by_month", tables, root)
+    store = _serving(spark, "live_refill_by_month", tables, root, stocks=False)
     return reports.refill_by_month(read_sales_table(spark, store), stock(spark, tables), n, threshold)
 
 

@@ -42,6 +42,9 @@ class StreamSettings:
 
     ``trigger`` is passed to ``DataStreamWriter.trigger``: every five seconds
     by default, or ``{"availableNow": True}`` to catch up and stop.
+    ``state_partitions`` sets the number of state-store partitions of the
+    stateful queries; it is fixed when a checkpoint is first created, so size
+    it for the number of keys (products, days) the state will hold.
     """
 
     store: ParquetStore
@@ -49,6 +52,7 @@ class StreamSettings:
     archive_format: str = "parquet"
     archive_options: dict | None = None
     name_prefix: str = ""
+    state_partitions: int | None = None
 
     def trigger_args(self) -> dict:
         return dict(self.trigger or DEFAULT_TRIGGER)
@@ -134,14 +138,22 @@ def stream_snapshot(
         result = finish(batch) if finish is not None else batch
         result.write.mode("overwrite").parquet(table)
 
-    return (
+    writer = (
         aggregate.writeStream.queryName(settings.query_name(name))
         .outputMode("complete")
         .foreachBatch(write)
         .option("checkpointLocation", settings.store.checkpoint(name))
         .trigger(**settings.trigger_args())
-        .start()
     )
+    if settings.state_partitions is None:
+        return writer.start()
+    spark = aggregate.sparkSession
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(settings.state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
 def stream_stock_table(
