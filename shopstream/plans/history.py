@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstream.operators import profile, reports
+from shopstream.operators import ordering, profile, reports
 from shopstream.operators import stock as stock_ops
 from shopstream.plans.inputs import complete_history, history_fact, history_sales
 from shopstream.session import run_folder, use_wall_clock
@@ -84,20 +84,18 @@ def _history_rows(spark: SparkSession, tables: str) -> DataFrame:
     return read_sale_history(spark, tables)
 
 
-_ORDER = ("sale_id", "product", "quantity_sold", "each_price", "sales")
+# Sale time first, then every other column, so the order is total.
+HISTORY_ORDER = ("sale_date", "sale_id", "product", "quantity_sold", "each_price", "sales")
 
 
 def first_sales_rows(spark: SparkSession, tables: str, n: int = 5) -> DataFrame:
     """The first ``n`` history rows in sale-time order (unknown times last)."""
-    rows = _history_rows(spark, tables)
-    return rows.orderBy(F.asc_nulls_last("sale_date"), *[F.asc_nulls_last(c) for c in _ORDER]).limit(n)
+    return ordering.first_rows(_history_rows(spark, tables), n, HISTORY_ORDER)
 
 
 def last_sales_rows(spark: SparkSession, tables: str, n: int = 5) -> DataFrame:
     """The last ``n`` history rows in the same order, returned in that order."""
-    rows = _history_rows(spark, tables)
-    tail = rows.orderBy(F.desc_nulls_first("sale_date"), *[F.desc_nulls_first(c) for c in _ORDER]).limit(n)
-    return tail.orderBy(F.asc_nulls_last("sale_date"), *[F.asc_nulls_last(c) for c in _ORDER])
+    return ordering.last_rows(_history_rows(spark, tables), n, HISTORY_ORDER)
 
 
 def history_describe_numeric(spark: SparkSession, tables: str) -> DataFrame:

@@ -45,11 +45,23 @@ class JdbcStore:
         return f"Product VARCHAR({self.text_width})"
 
 
+# Over JDBC the sales table also records which stream batch wrote a row.
+BATCH_TAGS = "Stream_ID string, Batch_ID bigint"
+
+
+def _with_batch_tags(fact: DataFrame) -> DataFrame:
+    return fact.select(*schemas.FACT.fieldNames()).withColumns(
+        {"Stream_ID": F.lit(None).cast("string"), "Batch_ID": F.lit(None).cast("bigint")}
+    )
+
+
 def ensure_serving_tables(spark: SparkSession, store: ParquetStore | JdbcStore) -> None:
     """Create the ``sales`` and ``stocks`` tables if they do not exist yet."""
     for table, schema in (("sales", schemas.FACT), ("stocks", schemas.POSITION)):
         empty = spark.createDataFrame([], schema)
         if isinstance(store, JdbcStore):
+            if table == "sales":
+                empty = _with_batch_tags(empty)
             (
                 empty.write.mode("ignore")
                 .option("createTableColumnTypes", store.column_types())
@@ -66,7 +78,7 @@ def load_sales_table(fact: DataFrame, store: ParquetStore | JdbcStore) -> None:
     """Append fact rows to the ``sales`` table."""
     rows = fact.select(*schemas.FACT.fieldNames())
     if isinstance(store, JdbcStore):
-        rows.write.mode("append").jdbc(store.url, "sales", properties=store.properties)
+        _with_batch_tags(rows).write.mode("append").jdbc(store.url, "sales", properties=store.properties)
     else:
         rows.write.mode("append").partitionBy(*FACT_PARTITIONS).parquet(store.path("sales"))
 
@@ -88,6 +100,33 @@ def load_stock_table(position: DataFrame, store: ParquetStore | JdbcStore, mode:
         rows.write.mode(mode).parquet(store.path("stocks"))
 
 
+def append_batch_once(
+    fact: DataFrame, batch_id: int, store: JdbcStore, stream_id: str, table: str = "sales"
+) -> None:
+    """Append one micro-batch of fact rows over JDBC so that a replay adds nothing.
+
+    Sale lines have no key, so each row is tagged with the stream and batch it
+    came from (``Stream_ID``, ``Batch_ID`` columns of the table). Rows already
+    stored under the same tags are subtracted as a multiset before appending,
+    which also completes a batch that was half written when a task failed.
+    A new checkpoint must get a new ``stream_id``, as batch ids restart at 0.
+    """
+    spark = fact.sparkSession
+    tagged = fact.select(*schemas.FACT.fieldNames()).withColumns(
+        {"Stream_ID": F.lit(stream_id), "Batch_ID": F.lit(batch_id).cast("bigint")}
+    )
+    stored = (
+        spark.read.jdbc(store.url, table, properties=store.properties)
+        .where((F.col("Stream_ID") == stream_id) & (F.col("Batch_ID") == batch_id))
+        .select(*tagged.columns)
+    )
+    missing = tagged.exceptAll(stored).persist()
+    try:
+        missing.write.mode("append").jdbc(store.url, table, properties=store.properties)
+    finally:
+        missing.unpersist()
+
+
 def write_table(df: DataFrame, store: ParquetStore, table: str, mode: str = "overwrite") -> None:
     """Write any other table of the store (rejects, unit totals, snapshots)."""
     df.write.mode(mode).parquet(store.path(table))
@@ -106,9 +145,9 @@ def read_sales_table(spark: SparkSession, store: ParquetStore | JdbcStore, live:
     The two Parquet folders are read side by side and unioned, so neither
     writer ever touches the other's files.
     """
-    if isinstance(store, JdbcStore):
-        return spark.read.jdbc(store.url, "sales", properties=store.properties)
     columns = schemas.FACT.fieldNames()
+    if isinstance(store, JdbcStore):
+        return spark.read.jdbc(store.url, "sales", properties=store.properties).select(*columns)
     history = spark.read.schema(schemas.FACT).parquet(store.path("sales")).select(*columns)
     if not live:
         return history
@@ -122,9 +161,3 @@ def read_stocks_table(spark: SparkSession, store: ParquetStore | JdbcStore) -> D
     return spark.read.schema(schemas.POSITION).parquet(store.path("stocks"))
 
 
-def without_partition_columns(df: DataFrame) -> DataFrame:
-    return df.drop(*FACT_PARTITIONS)
-
-
-def fact_columns(df: DataFrame) -> DataFrame:
-    return df.select(*[F.col(c) for c in schemas.FACT.fieldNames()])

@@ -30,7 +30,13 @@ from shopstream import schemas
 from shopstream.functions.messages import message_rejects, parse_sale_messages, valid_sales
 from shopstream.operators.sales import to_fact
 from shopstream.operators.stock import add_units, positions_from_units
-from shopstream.sinks.serving import FACT_PARTITIONS, ParquetStore, load_stock_table
+from shopstream.sinks.serving import (
+    FACT_PARTITIONS,
+    JdbcStore,
+    ParquetStore,
+    append_batch_once,
+    load_stock_table,
+)
 
 DEFAULT_TRIGGER = {"processingTime": "5 seconds"}
 CATCH_UP = {"availableNow": True}
@@ -45,6 +51,10 @@ class StreamSettings:
     ``state_partitions`` sets the number of state-store partitions of the
     stateful queries; it is fixed when a checkpoint is first created, so size
     it for the number of keys (products, days) the state will hold.
+    With ``jdbc`` set, the ``sales`` and ``stocks`` tables are written to
+    that database instead of ``store``, which still holds the checkpoints,
+    the archive and the quarantine; ``stream_id`` tags the rows appended to
+    the sales table so replayed batches are recognised.
     """
 
     store: ParquetStore
@@ -53,6 +63,8 @@ class StreamSettings:
     archive_options: dict | None = None
     name_prefix: str = ""
     state_partitions: int | None = None
+    jdbc: JdbcStore | None = None
+    stream_id: str = "live"
 
     def trigger_args(self) -> dict:
         return dict(self.trigger or DEFAULT_TRIGGER)
@@ -84,6 +96,21 @@ def archive_sales_stream(parsed: DataFrame, settings: StreamSettings) -> Streami
 
 def stream_sales_table(parsed: DataFrame, settings: StreamSettings) -> StreamingQuery:
     """Append fact rows of valid messages to the live part of the sales table."""
+    if settings.jdbc is not None:
+        target = settings.jdbc
+
+        def append(batch: DataFrame, batch_id: int) -> None:
+            append_batch_once(batch, batch_id, target, settings.stream_id)
+
+        return (
+            to_fact(valid_sales(parsed))
+            .writeStream.queryName(settings.query_name("live_sales"))
+            .outputMode("append")
+            .foreachBatch(append)
+            .option("checkpointLocation", settings.store.checkpoint("live_sales"))
+            .trigger(**settings.trigger_args())
+            .start()
+        )
     return (
         to_fact(valid_sales(parsed))
         .writeStream.queryName(settings.query_name("live_sales"))
@@ -125,18 +152,23 @@ def stream_snapshot(
     settings: StreamSettings,
     name: str,
     finish: Callable[[DataFrame], DataFrame] | None = None,
+    replace: Callable[[DataFrame], None] | None = None,
 ) -> StreamingQuery:
     """Keep table ``name`` equal to the latest complete result of a streaming aggregate.
 
     Each micro-batch replaces the table with the full snapshot, so replaying a
-    batch writes the same table again. Readers may see the folder briefly
-    empty while it is replaced.
+    batch writes the same table again. Readers may see the table briefly
+    empty while it is replaced. ``replace`` writes the snapshot elsewhere
+    (for instance a JDBC table) instead of the Parquet folder ``name``.
     """
     table = settings.store.path(name)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         result = finish(batch) if finish is not None else batch
-        result.write.mode("overwrite").parquet(table)
+        if replace is not None:
+            replace(result)
+        else:
+            result.write.mode("overwrite").parquet(table)
 
     writer = (
         aggregate.writeStream.queryName(settings.query_name(name))
@@ -174,7 +206,14 @@ def stream_stock_table(
         totals = units if opening_units is None else add_units(units, opening_units())
         return positions_from_units(totals, read_stock()).select(*schemas.POSITION.fieldNames())
 
-    return stream_snapshot(running_units(valid_sales(parsed)), settings, table, finish)
+    target = settings.jdbc
+
+    def write(snapshot: DataFrame) -> None:
+        load_stock_table(snapshot, target)
+
+    return stream_snapshot(
+        running_units(valid_sales(parsed)), settings, table, finish, write if target is not None else None
+    )
 
 
 def console_stream(parsed: DataFrame, settings: StreamSettings, rows: int = 20) -> StreamingQuery:
