@@ -15,7 +15,7 @@ from shopstream.operators import cleaning, profile, reports
 from shopstream.operators import stock as stock_ops
 from shopstream.operators.sales import to_fact
 from shopstream.plans.inputs import stock
-from shopstream.session import run_folder, use_wall_clock
+from shopstream.session import materialize, run_folder, use_wall_clock
 from shopstream.sinks.files import write_rejects_csv, write_sales_csv
 from shopstream.sources.files import read_export_rejects_csv, read_sales_csv
 from shopstream.sources.tables import read_pos_exports
@@ -42,7 +42,7 @@ def write_prepared(spark: SparkSession, tables: str, output: str) -> tuple[str,
     """
     exports = _exports(spark, tables)
     checked = cleaning.with_reject_reason(cleaning.clean_export_lines(exports))
-    checked = checked.checkpoint(eager=True) if spark.sparkContext.getCheckpointDir() else checked
+    checked = materialize(checked)
     sales_path, rejects_path = f"{output}/sales", f"{output}/rejects"
     write_sales_csv(cleaning.typed_sales(checked), sales_path)
     write_rejects_csv(cleaning.rejected_lines(checked), rejects_path)
@@ -70,8 +70,9 @@ def export_reject_counts(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def clean_describe_numeric(spark: SparkSession, tables: str) -> DataFrame:
+    """Summary statistics of the cleaned lines; the lines are materialized once for the passes."""
     sales, _ = prepared_lines(spark, tables)
-    return profile.describe_numeric(sales, CLEAN_MEASURES)
+    return profile.describe_numeric(materialize(sales.select(*CLEAN_MEASURES)), CLEAN_MEASURES)
 
 
 def export_stock_positions(spark: SparkSession, tables: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 APP_FOLDER = "shopstream"
 
@@ -56,6 +56,16 @@ def shared_root(spark: SparkSession) -> str:
     return folder
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and cut its lineage.
+
+    Used where a job reads the same expensive intermediate result more than
+    once; a lost executor then costs a re-read, not a recomputation.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared root."""
     return f"{shared_root(spark)}/{APP_FOLDER}/{job}/{uuid.uuid4().hex}"
