@@ -118,19 +118,31 @@ def top_values(df: DataFrame, k: int = 5) -> DataFrame:
     )
 
 
-def profile_columns(df: DataFrame) -> DataFrame:
-    """Per column: share of nulls, distinct values, smallest and largest value."""
+def profile_columns(df: DataFrame, approximate: bool = False) -> DataFrame:
+    """Per column: share of nulls, distinct values, smallest and largest value.
+
+    With ``approximate`` the distinct count is a HyperLogLog++ estimate and
+    the values are never grouped, which avoids shuffling every distinct value.
+    """
     names = df.columns
     totals = df.agg(
         F.count(F.lit(1)).alias("_rows"),
         *[F.count_if(F.col(c).isNull()).alias(c) for c in names],
     )
     nulls = totals.unpivot(["_rows"], names, "Column", "_nulls")
-    stats = value_counts(df).groupBy("Column").agg(
-        F.count(F.lit(1)).cast("bigint").alias("Distinct_Count"),
-        F.min("Value").alias("Min"),
-        F.max("Value").alias("Max"),
-    )
+    if approximate:
+        as_text = df.select(*[F.col(c).cast("string").alias(c) for c in names])
+        stats = _unpivot(as_text, names, "Column", "Value").groupBy("Column").agg(
+            F.approx_count_distinct("Value").cast("bigint").alias("Distinct_Count"),
+            F.min("Value").alias("Min"),
+            F.max("Value").alias("Max"),
+        )
+    else:
+        stats = value_counts(df).groupBy("Column").agg(
+            F.count(F.lit(1)).cast("bigint").alias("Distinct_Count"),
+            F.min("Value").alias("Min"),
+            F.max("Value").alias("Max"),
+        )
     return nulls.join(stats, "Column", "left").select(
         "Column",
         F.try_divide(F.col("_nulls").cast("double"), F.col("_rows").cast("double")).alias("Null_Share"),

@@ -60,14 +60,15 @@ def total_sales_for_month(fact: DataFrame, year: int, month: int) -> DataFrame:
     )
 
 
-def sales_by_product(fact: DataFrame) -> DataFrame:
-    """Revenue per product, presented highest first."""
-    return (
+def sales_by_product(fact: DataFrame, n: int | None = None) -> DataFrame:
+    """Revenue per product, presented highest first; ``n`` keeps only the first ``n``."""
+    ranked = (
         dated(fact)
         .groupBy("Product")
         .agg(money_total(F.col("Sales")).alias("Total_Sales"))
         .orderBy(F.desc("Total_Sales"), F.asc("Product"))
     )
+    return ranked if n is None else ranked.limit(n)
 
 
 def top_products(fact: DataFrame, n: int = 10) -> DataFrame:

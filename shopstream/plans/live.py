@@ -31,9 +31,21 @@ from shopstream.sources.tables import read_sale_messages
 from shopstream.streaming import ingest as streams
 
 
+def _catch_up(store: ParquetStore, spark: SparkSession) -> streams.StreamSettings:
+    """Settings of a catch-up run.
+
+    State holds one key per product, day or month, so its partitions follow
+    the cluster's parallelism rather than the shuffle setting sized for raw
+    data.
+    """
+    return streams.StreamSettings(
+        store=store, trigger=streams.CATCH_UP, state_partitions=spark.sparkContext.defaultParallelism
+    )
+
+
 def _settings(spark: SparkSession, job: str, root: str | None) -> streams.StreamSettings:
     use_wall_clock(spark)
-    return streams.StreamSettings(store=ParquetStore(root or run_folder(spark, job)), trigger=streams.CATCH_UP)
+    return _catch_up(ParquetStore(root or run_folder(spark, job)), spark)
 
 
 def _parsed_feed(spark: SparkSession, tables: str) -> DataFrame:
@@ -128,7 +140,7 @@ def build_serving_store(
     full set of outputs is ``shopstream.streaming.ingest.ingest``.
     """
     backfill_history(spark, tables, store, sales_table=sales, stocks_table=stocks)
-    settings = streams.StreamSettings(store=store, trigger=streams.CATCH_UP)
+    settings = _catch_up(store, spark)
     parsed = _parsed_feed(spark, tables)
     queries = []
     if sales:
