@@ -1,16 +1,21 @@
 """Live ingestion: one message feed fanned out to the serving tables.
 
-``ingest`` starts independent streaming queries over the same feed, each with
-its own checkpoint so it resumes from saved progress after a stop:
+``ingest`` keeps four outputs of the same feed, each resuming from saved
+progress after a stop:
 
 * the archive of parsed valid sales (append);
-* the live part of the serving ``sales`` table (append, Spark's file sink:
-  a replayed micro-batch adds nothing);
+* the live part of the serving ``sales`` table (append; a replayed
+  micro-batch adds nothing);
 * the quarantine of invalid messages with their reason (append);
 * the ``stocks`` snapshot: running units per product, kept in state keyed by
   product alone, joined with the *current* stock levels in each batch, so a
   level changed between runs updates the product's row instead of adding one.
 
+By default the three append outputs share one query that reads and parses
+each micro-batch once and writes every output under a per-batch folder
+(``fan_out_stream``); each can also run as its own query with Spark's file
+sink, whose commit log gives the same exactly-once result.
+
 Late and repeated messages are always accepted, as the shop's feed has no
 event-time cut-off: a late sale is filed under its own date and a redelivered
 message counts again. State grows with the number of products, not with the
@@ -230,6 +235,46 @@ def console_stream(parsed: DataFrame, settings: StreamSettings, rows: int = 20)
     )
 
 
+def fan_out_stream(parsed: DataFrame, settings: StreamSettings) -> StreamingQuery:
+    """Write the archive, the live sales rows and the quarantine from one read of the feed.
+
+    Each micro-batch is read and parsed once and kept while the three outputs
+    are written. Every output of batch ``n`` goes to its own ``batch=n``
+    folder in overwrite mode, so a replayed batch replaces exactly what it
+    wrote before and adds nothing; readers see the folders as one table.
+    """
+    store = settings.store
+    jdbc = settings.jdbc
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        part = f"batch={batch_id}"
+        batch.persist()
+        try:
+            sales = valid_sales(batch)
+            sales.write.mode("overwrite").parquet(f"{store.path('sales_archive')}/{part}")
+            if jdbc is not None:
+                append_batch_once(to_fact(sales), batch_id, jdbc, settings.stream_id)
+            else:
+                (
+                    to_fact(sales)
+                    .write.mode("overwrite")
+                    .partitionBy(*FACT_PARTITIONS)
+                    .parquet(f"{store.path('live_sales')}/{part}")
+                )
+            message_rejects(batch).write.mode("overwrite").parquet(f"{store.path('message_rejects')}/{part}")
+        finally:
+            batch.unpersist()
+
+    return (
+        parsed.writeStream.queryName(settings.query_name("fan_out"))
+        .outputMode("append")
+        .foreachBatch(write)
+        .option("checkpointLocation", store.checkpoint("fan_out"))
+        .trigger(**settings.trigger_args())
+        .start()
+    )
+
+
 def ingest(
     spark: SparkSession,
     messages: DataFrame,
@@ -237,15 +282,25 @@ def ingest(
     read_stock: Callable[[], DataFrame],
     opening_units: Callable[[], DataFrame] | None = None,
     console: bool = False,
+    single_reader: bool = True,
 ) -> list[StreamingQuery]:
-    """Start the archive, sales, quarantine and stocks queries over one feed."""
+    """Start the archive, sales, quarantine and stocks outputs over one feed.
+
+    With ``single_reader`` (the default) the three append outputs share one
+    query, so the feed is read and parsed twice in all (once more for the
+    stateful stocks query) instead of four times; otherwise each output is
+    its own query with Spark's file sink.
+    """
     parsed = parsed_messages(messages)
-    queries = [
-        archive_sales_stream(parsed, settings),
-        stream_sales_table(parsed, settings),
-        stream_message_rejects(parsed, settings),
-        stream_stock_table(parsed, settings, read_stock, opening_units),
-    ]
+    if single_reader:
+        queries = [fan_out_stream(parsed, settings)]
+    else:
+        queries = [
+            archive_sales_stream(parsed, settings),
+            stream_sales_table(parsed, settings),
+            stream_message_rejects(parsed, settings),
+        ]
+    queries.append(stream_stock_table(parsed, settings, read_stock, opening_units))
     if console:
         queries.append(console_stream(parsed, settings))
     return queries
