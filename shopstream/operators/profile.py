@@ -282,13 +282,27 @@ def duplicate_counts(df: DataFrame, columns: Sequence[str] | None = None) -> Dat
     )
 
 
-def duplicate_rows(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Every copy after the first: a group of n identical rows yields n - 1 rows."""
+REPEAT_CHUNK = 100_000
+
+
+def duplicate_rows(df: DataFrame, columns: Sequence[str] | None = None, chunk: int = REPEAT_CHUNK) -> DataFrame:
+    """Every copy after the first: a group of n identical rows yields n - 1 rows.
+
+    The repeats of one group are produced in chunks of at most ``chunk`` rows,
+    and the chunks are spread over all partitions before they are expanded,
+    so a line repeated a billion times does not fall on one task.
+    """
     cols = list(columns or df.columns)
     groups = _line_groups(df, cols).where(F.col("_copies") > 1)
-    return groups.select(
-        *cols, F.explode(F.sequence(F.lit(2), F.col("_copies").cast("int"))).alias("_copy")
-    ).drop("_copy")
+    repeats = F.col("_copies") - 1
+    chunks = groups.select(
+        *cols,
+        repeats.alias("_repeats"),
+        F.explode(F.sequence(F.lit(0), F.floor((repeats - 1) / chunk).cast("bigint"))).alias("_chunk"),
+    )
+    size = F.least(F.lit(chunk).cast("bigint"), F.col("_repeats") - F.col("_chunk") * chunk)
+    spread = chunks.repartition(df.sparkSession.sparkContext.defaultParallelism)
+    return spread.select(*cols, F.explode(F.sequence(F.lit(1).cast("bigint"), size)).alias("_copy")).drop("_copy")
 
 
 def header_token_patterns(lines: DataFrame, tokens: Sequence[str] = EXPORT_HEADERS) -> DataFrame:

@@ -133,3 +133,13 @@ def test_refined_quantiles_are_exact(spark, tables, column):
     df = spark.read.parquet(f"{tables}/sale_history.parquet")
     got = exact_quantiles(df, column, (0.25, 0.5, 0.75), max_distinct=0, max_collect=50, accuracy=100)
     assert got == pytest.approx(list(expected))
+
+
+def test_duplicate_rows_in_chunks(spark):
+    from shopstream.operators.profile import duplicate_rows
+
+    # Made-up lines: one repeated 25 times, one twice, one once.
+    rows = [("a", 1)] * 25 + [("b", 2)] * 2 + [("c", 3)]
+    df = spark.createDataFrame(rows, "k string, v int")
+    got = sorted(map(tuple, duplicate_rows(df, chunk=4).collect()))
+    assert got == [("a", 1)] * 24 + [("b", 2)]
