@@ -12,7 +12,6 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopstream import schemas
 from shopstream.functions.messages import encode_sale_messages
 from shopstream.operators.sales import complete_lines, incomplete_lines, to_fact
 from shopstream.operators.stock import stock_position, units_by_product
@@ -97,5 +96,3 @@ def encoded_history(spark: SparkSession, tables: str) -> DataFrame:
     """The messages the producer would send, without publishing them."""
     return encode_sale_messages(history_sales(spark, tables))
 
-
-SALES_SCHEMA = schemas.SALES
