@@ -83,3 +83,42 @@ def refill_ahead(
             projected >= F.lit(threshold) * F.col("Stock_Quantity").cast("double"),
         ).alias("Refill_Ahead"),
     )
+
+
+DEFAULT_COVER_DAYS = 28
+
+
+def stock_cover(fact: DataFrame, stock: DataFrame, days: int = DEFAULT_COVER_DAYS) -> DataFrame:
+    """Days of stock left per stocked product at its recent selling rate.
+
+    The rate is the product's units over the last ``days`` calendar days of
+    the data (ending on the last day with any sale, days without sales
+    counting as zero) divided by ``days``. ``Cover_Days`` is what remains
+    divided by that rate: negative once oversold, null when the product did
+    not sell in the period. Stocked products that never sold appear with 0
+    units.
+    """
+    last_day = fact.agg(F.max("Date")).first()[0]
+    if last_day is None:
+        in_period = F.lit(False)
+    else:
+        first_day = F.date_sub(F.lit(last_day), days - 1)
+        in_period = (F.col("Date") >= first_day) & (F.col("Date") <= F.lit(last_day))
+    units = fact.where(F.col("Product").isNotNull()).groupBy("Product").agg(
+        F.sum("Quantity_Sold").cast("bigint").alias("Total_Quantity_Sold"),
+        (F.coalesce(F.sum(F.when(in_period, F.col("Quantity_Sold"))), F.lit(0)) / F.lit(float(days))).alias(
+            "Daily_Rate"
+        ),
+    )
+    joined = stock.join(units, "Product", "left")
+    sold = F.coalesce(F.col("Total_Quantity_Sold"), F.lit(0).cast("bigint"))
+    rate = F.coalesce(F.col("Daily_Rate"), F.lit(0.0))
+    remaining = (F.col("Stock_Quantity") - sold).cast("bigint")
+    return joined.select(
+        "Product",
+        "Stock_Quantity",
+        sold.alias("Total_Quantity_Sold"),
+        remaining.alias("Remaining_Quantity"),
+        rate.alias("Daily_Rate"),
+        F.when(rate > 0, remaining.cast("double") / rate).alias("Cover_Days"),
+    )

@@ -212,3 +212,8 @@ def product_demand_forecast(spark: SparkSession, tables: str, window: int = fore
     units = stock_ops.units_by_product(fact)
     position = stock_ops.positions_from_units(units, stock(spark, tables))
     return forecast.refill_ahead(predicted, position)
+
+
+def stock_cover_days(spark: SparkSession, tables: str, days: int = forecast.DEFAULT_COVER_DAYS) -> DataFrame:
+    """Days of stock left per stocked product at the last four weeks' selling rate."""
+    return forecast.stock_cover(archived_fact(spark, tables), stock(spark, tables), days)

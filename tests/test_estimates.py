@@ -143,3 +143,24 @@ def test_duplicate_rows_in_chunks(spark):
     df = spark.createDataFrame(rows, "k string, v int")
     got = sorted(map(tuple, duplicate_rows(df, chunk=4).collect()))
     assert got == [("a", 1)] * 24 + [("b", 2)]
+
+
+def test_stock_cover_matches_brute_force(spark):
+    from shopstream.operators.forecast import stock_cover
+    from shopstream.operators.stock import stock_table
+
+    use_wall_clock(spark)
+    # Made-up sales: a steady seller, an old seller and a product nobody stocks.
+    lines = [("Steady", dt.datetime(2024, 6, d, 10, 0), 2) for d in range(1, 31)]
+    lines += [("Old", dt.datetime(2024, 1, 5, 9, 0), 7), ("Unstocked", dt.datetime(2024, 6, 30, 9, 0), 1)]
+    rows = [(i, p, q, Decimal("1.00"), t, Decimal(q)) for i, (p, t, q) in enumerate(lines)]
+    fact = to_fact(spark.createDataFrame(rows, schemas.SALES))
+    levels = spark.createDataFrame([("Steady", 100), ("Old", 10), ("Idle", 5)], "product string, stock_quantity bigint")
+    got = {r.Product: r for r in stock_cover(fact, stock_table(levels), days=28).collect()}
+    assert set(got) == {"Steady", "Old", "Idle"}
+    steady_recent = sum(q for p, t, q in lines if p == "Steady" and t.date() >= dt.date(2024, 6, 3))
+    rate = steady_recent / 28
+    assert got["Steady"].Daily_Rate == pytest.approx(rate)
+    assert got["Steady"].Cover_Days == pytest.approx((100 - 60) / rate)
+    assert got["Old"].Cover_Days is None and got["Old"].Remaining_Quantity == 3
+    assert got["Idle"].Total_Quantity_Sold == 0 and got["Idle"].Cover_Days is None
