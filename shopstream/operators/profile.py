@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from shopstream.operators import quantiles
 from shopstream.operators.cleaning import export_lines, is_blank, is_header
 from shopstream.schemas import EXPORT_COLUMNS, EXPORT_HEADERS
+from shopstream.session import parallelism
 
 QUARTILES = (0.25, 0.5, 0.75)
 
@@ -301,7 +302,7 @@ def duplicate_rows(df: DataFrame, columns: Sequence[str] | None = None, chunk: i
         F.explode(F.sequence(F.lit(0), F.floor((repeats - 1) / chunk).cast("bigint"))).alias("_chunk"),
     )
     size = F.least(F.lit(chunk).cast("bigint"), F.col("_repeats") - F.col("_chunk") * chunk)
-    spread = chunks.repartition(df.sparkSession.sparkContext.defaultParallelism)
+    spread = chunks.repartition(parallelism(df.sparkSession))
     return spread.select(*cols, F.explode(F.sequence(F.lit(1).cast("bigint"), size)).alias("_copy")).drop("_copy")
 
 

@@ -19,7 +19,7 @@ from shopstream.operators import stock as stock_ops
 from shopstream.operators.sales import to_fact
 from shopstream.plans.backfill import backfill_history, history_units
 from shopstream.plans.inputs import history_fact, stock
-from shopstream.session import run_folder, use_wall_clock
+from shopstream.session import parallelism, run_folder, use_wall_clock
 from shopstream.sinks.serving import (
     ParquetStore,
     read_sales_table,
@@ -39,7 +39,7 @@ def _catch_up(store: ParquetStore, spark: SparkSession) -> streams.StreamSetting
     data.
     """
     return streams.StreamSettings(
-        store=store, trigger=streams.CATCH_UP, state_partitions=spark.sparkContext.defaultParallelism
+        store=store, trigger=streams.CATCH_UP, state_partitions=parallelism(spark)
     )
 
 
