@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopstream.functions.messages import encode_sale_messages
 from shopstream.operators.sales import complete_lines, incomplete_lines, to_fact
-from shopstream.operators.stock import stock_position, units_by_product
+from shopstream.operators.stock import positions_from_units, units_by_product
 from shopstream.plans.inputs import history_sales, stock
 from shopstream.session import run_folder
 from shopstream.sinks.messages import FileTopic, publish_sales
@@ -56,7 +56,8 @@ def backfill(
         write_table(incomplete_lines(sales), store, HISTORY_REJECTS)
     if stocks_table:
         write_table(units_by_product(complete), store, HISTORY_UNITS)
-        load_stock_table(stock_position(complete, read_stock()), store)
+        units = history_units(spark, store)
+        load_stock_table(positions_from_units(units, read_stock()), store)
 
 
 def history_units(spark: SparkSession, store: ParquetStore) -> DataFrame:
