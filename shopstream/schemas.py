@@ -1,7 +1,7 @@
 """Schemas of every table the engine reads or writes.
 
-Column names of the sale line (``Sale_ID`` ... ``Sales``) are the wire
-contract of the live feed: JSON keys match them case-sensitively.
+Column names of the sale line (``Sale_ID`` ... ``Sales``) are also the keys
+of the live feed's JSON messages, which match them case-sensitively.
 """
 
 from __future__ import annotations
