@@ -44,6 +44,7 @@ from shopstream.sinks.serving import (
 )
 
 DEFAULT_TRIGGER = {"processingTime": "5 seconds"}
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 CATCH_UP = {"availableNow": True}
 
 
@@ -56,6 +57,8 @@ class StreamSettings:
     ``state_partitions`` sets the number of state-store partitions of the
     stateful queries; it is fixed when a checkpoint is first created, so size
     it for the number of keys (products, days) the state will hold.
+    ``rocksdb_state`` keeps that state in RocksDB on local disk instead of the
+    executors' heap, for catalogues too large to hold in memory.
     With ``jdbc`` set, the ``sales`` and ``stocks`` tables are written to
     that database instead of ``store``, which still holds the checkpoints,
     the archive and the quarantine; ``stream_id`` tags the rows appended to
@@ -68,6 +71,7 @@ class StreamSettings:
     archive_options: dict | None = None
     name_prefix: str = ""
     state_partitions: int | None = None
+    rocksdb_state: bool = False
     jdbc: JdbcStore | None = None
     stream_id: str = "live"
 
@@ -182,15 +186,26 @@ def stream_snapshot(
         .option("checkpointLocation", settings.store.checkpoint(name))
         .trigger(**settings.trigger_args())
     )
-    if settings.state_partitions is None:
-        return writer.start()
+    # A streaming query copies the session settings when it starts, and a
+    # stateful query keeps its partitioning and state store for the life of
+    # its checkpoint; set them for this start only.
+    confs = {}
+    if settings.state_partitions is not None:
+        confs["spark.sql.shuffle.partitions"] = str(settings.state_partitions)
+    if settings.rocksdb_state:
+        confs["spark.sql.streaming.stateStore.providerClass"] = ROCKSDB_PROVIDER
     spark = aggregate.sparkSession
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(settings.state_partitions))
+    previous = {key: spark.conf.get(key, None) for key in confs}
+    for key, value in confs.items():
+        spark.conf.set(key, value)
     try:
         return writer.start()
     finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def stream_stock_table(
