@@ -36,10 +36,12 @@ def _catch_up(store: ParquetStore, spark: SparkSession) -> streams.StreamSetting
 
     State holds one key per product, day or month, so its partitions follow
     the cluster's parallelism rather than the shuffle setting sized for raw
-    data.
+    data. Query names carry the run folder's name, so runs started side by
+    side in one session do not clash.
     """
+    run = store.root.rstrip("/").rsplit("/", 1)[-1][:12]
     return streams.StreamSettings(
-        store=store, trigger=streams.CATCH_UP, state_partitions=parallelism(spark)
+        store=store, trigger=streams.CATCH_UP, state_partitions=parallelism(spark), name_prefix=f"{run}_"
     )
 
 
