@@ -30,7 +30,7 @@ def _configured_checkpoint_dir(spark: SparkSession) -> str | None:
     if value:
         return value
     try:
-        return spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+        return spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     except Exception:
         return None
 
@@ -40,7 +40,7 @@ def shared_root(spark: SparkSession) -> str:
 
     The cluster's ``spark.checkpoint.dir`` is used when it is set. Only a
     local-mode session without that setting gets a folder of its own, which is
-    then recorded as the session's checkpoint folder.
+    then set as the context's checkpoint folder.
     """
     configured = _configured_checkpoint_dir(spark)
     if configured:
@@ -50,10 +50,8 @@ def shared_root(spark: SparkSession) -> str:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
         )
-    folder = tempfile.mkdtemp(prefix="shopstream-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="shopstream-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def materialize(df: DataFrame) -> DataFrame:
