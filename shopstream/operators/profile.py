@@ -85,19 +85,22 @@ def describe_text(df: DataFrame) -> DataFrame:
     """Per column: filled count, distinct values, most frequent value and its count.
 
     A tie for the most frequent value goes to the smallest value in code-point
-    order. ``Top`` and ``Freq`` are null for a column without values.
+    order. ``Top`` and ``Freq`` are null for a column without values. All four
+    figures come from the one value-count aggregation; the list of column
+    names (schema metadata) keeps columns that hold no value at all.
     """
-    per_value = value_counts(df)
-    stats = per_value.groupBy("Column").agg(
+    stats = value_counts(df).groupBy("Column").agg(
+        F.sum("Row_Count").cast("bigint").alias("Count"),
         F.count(F.lit(1)).cast("bigint").alias("Unique"),
         F.min_by("Value", F.struct(-F.col("Row_Count"), F.col("Value"))).alias("Top"),
         F.max("Row_Count").cast("bigint").alias("Freq"),
     )
-    filled = column_info(df).select("Column", F.col("Non_Null_Count").alias("Count"))
-    return filled.join(stats, "Column", "left").select(
+    names = df.sparkSession.createDataFrame([(c,) for c in df.columns], "Column string")
+    zero = F.lit(0).cast("bigint")
+    return names.join(stats, "Column", "left").select(
         "Column",
-        "Count",
-        F.coalesce("Unique", F.lit(0).cast("bigint")).alias("Unique"),
+        F.coalesce("Count", zero).alias("Count"),
+        F.coalesce("Unique", zero).alias("Unique"),
         "Top",
         "Freq",
     )

@@ -164,3 +164,13 @@ def test_stock_cover_matches_brute_force(spark):
     assert got["Steady"].Cover_Days == pytest.approx((100 - 60) / rate)
     assert got["Old"].Cover_Days is None and got["Old"].Remaining_Quantity == 3
     assert got["Idle"].Total_Quantity_Sold == 0 and got["Idle"].Cover_Days is None
+
+
+def test_describe_text_keeps_empty_columns(spark):
+    from shopstream.operators.profile import describe_text
+
+    # Made-up text with a tie for the most frequent value and an all-null column.
+    df = spark.createDataFrame([("b", None), ("a", None), ("b", None), ("a", None), ("é", None)], "x string, y string")
+    got = {r.Column: tuple(r) for r in describe_text(df).collect()}
+    assert got["x"] == ("x", 5, 3, "a", 2)
+    assert got["y"] == ("y", 0, 0, None, None)
