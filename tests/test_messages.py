@@ -10,6 +10,8 @@ import json
 from decimal import Decimal
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from shopstream import schemas
 from shopstream.functions.messages import encode_sale_messages, parse_sale_messages, valid_sales
@@ -99,3 +101,85 @@ def test_encode_then_parse_is_identity(spark):
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, sales.collect()))
     keys = json.loads(encode_sale_messages(sales).first().value).keys()
     assert list(keys) == list(schemas.SALE_FIELDS)
+
+
+# Generated messages, made up for the test: a good sale with one or more fields
+# removed, renamed, nulled or retyped, and some payloads that are not JSON.
+
+FIELD_VALUES = {
+    "Sale_ID": [1001, 2**63 - 1, 2**63, -4, 2.0, "1001", None, True],
+    "Product": ["Earbuds", "Café", "", 12, None, ["x"]],
+    "Quantity_Sold": [2, 2**31 - 1, 2**31, 2.0, "2", None, False],
+    "Each_Price": [11.99, 12, 0.015, "11.99", None, 1e12],
+    "Sale_Date": ["2019-01-05 09:30:00", "2019-02-29 09:30:00", "01/05/19 09:30", "2019-1-05 09:30:00", 20190105, None],
+    "Sales": [23.98, 23.980000000000004, 24, "23.98", None],
+}
+
+
+def python_outcome(value):
+    if value is None or len(value) == 0:
+        return "empty"
+    try:
+        body = json.loads(value.decode("utf-8"))
+    except (UnicodeDecodeError, ValueError):
+        return "malformed"
+    if not isinstance(body, dict):
+        return "malformed"
+    if any(body.get(k) is None for k in schemas.SALE_FIELDS):
+        return "missing"
+
+    def is_int(x, bits):
+        return isinstance(x, int) and not isinstance(x, bool) and -(2 ** (bits - 1)) <= x < 2 ** (bits - 1)
+
+    def is_money(x, digits):
+        if isinstance(x, bool) or not isinstance(x, (int, float)):
+            return False
+        return abs(Decimal(repr(x)).quantize(Decimal("0.01"), "ROUND_HALF_UP")) < Decimal(10) ** digits
+
+    date = body["Sale_Date"]
+    try:
+        good_date = isinstance(date, str) and len(date) == 19 and bool(dt.datetime.strptime(date, "%Y-%m-%d %H:%M:%S"))
+    except ValueError:
+        good_date = False
+    good = (
+        is_int(body["Sale_ID"], 64)
+        and is_int(body["Quantity_Sold"], 32)
+        and isinstance(body["Product"], str)
+        and is_money(body["Each_Price"], 10)
+        and is_money(body["Sales"], 16)
+        and good_date
+    )
+    return "valid" if good else "bad_value"
+
+
+def message(changes):
+    body = dict(GOOD)
+    for key, action, pick in changes:
+        if action == "drop":
+            body.pop(key, None)
+        elif action == "rename":
+            body[key.lower()] = body.pop(key, None)
+        else:
+            values = FIELD_VALUES[key]
+            body[key] = values[pick % len(values)]
+    return json.dumps(body).encode()
+
+
+payloads = st.one_of(
+    st.lists(
+        st.tuples(st.sampled_from(schemas.SALE_FIELDS), st.sampled_from(["drop", "rename", "set", "set", "set"]),
+                  st.integers(min_value=0, max_value=50)),
+        max_size=3,
+    ).map(message),
+    st.sampled_from([None, b"", b"[]", b"{", b"null", b'"text"', b"\xff\xfe"]),
+)
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(values=st.lists(payloads, min_size=1, max_size=40))
+def test_outcomes_match_a_plain_json_reading(spark, values):
+    use_wall_clock(spark)
+    rows = [("t", 0, i, dt.datetime(2024, 7, 1), v) for i, v in enumerate(values)]
+    parsed = parse_sale_messages(spark.createDataFrame(rows, schemas.MESSAGES))
+    got = {r.offset: r.Outcome for r in parsed.select("offset", "Outcome").collect()}
+    assert got == {i: python_outcome(v) for i, v in enumerate(values)}
