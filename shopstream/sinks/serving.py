@@ -6,8 +6,9 @@ Two stores are supported:
   and the live stream's rows live in separate folders, ``sales`` and
   ``live_sales``, both partitioned by ``Year`` and ``Month`` so a date filter
   prunes whole folders; readers combine them on read. The live folder is
-  written by Spark's file sink, whose commit log makes every micro-batch land
-  exactly once, also when a batch is replayed after a failure.
+  written either per micro-batch into its own ``batch=n`` folder (replaced
+  when the batch is replayed) or by Spark's file sink, whose commit log makes
+  every micro-batch land exactly once; both read as one table.
 * ``JdbcStore``: a relational database reached over JDBC, as the shop's
   dashboard uses. Text columns are declared ``VARCHAR`` of a given width.
 """
