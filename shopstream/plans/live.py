@@ -19,7 +19,7 @@ from shopstream.operators import stock as stock_ops
 from shopstream.operators.sales import to_fact
 from shopstream.plans.backfill import backfill_history, history_units
 from shopstream.plans.inputs import history_fact, stock
-from shopstream.session import parallelism, run_folder, use_wall_clock
+from shopstream.session import materialize, parallelism, run_folder, use_wall_clock
 from shopstream.sinks.serving import (
     ParquetStore,
     read_sales_table,
@@ -208,8 +208,11 @@ def archived_fact(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def product_demand_forecast(spark: SparkSession, tables: str, window: int = forecast.DEFAULT_WINDOW) -> DataFrame:
-    """Next month's units per product from history and feed, with refill-ahead flags."""
-    fact = archived_fact(spark, tables)
+    """Next month's units per product from history and feed, with refill-ahead flags.
+
+    The fact rows are read in several passes, so they are materialized once.
+    """
+    fact = materialize(archived_fact(spark, tables).select("Product", "Quantity_Sold", "Date", "Year", "Month"))
     predicted = forecast.forecast_units(fact, window)
     units = stock_ops.units_by_product(fact)
     position = stock_ops.positions_from_units(units, stock(spark, tables))
@@ -217,5 +220,9 @@ def product_demand_forecast(spark: SparkSession, tables: str, window: int = fore
 
 
 def stock_cover_days(spark: SparkSession, tables: str, days: int = forecast.DEFAULT_COVER_DAYS) -> DataFrame:
-    """Days of stock left per stocked product at the last four weeks' selling rate."""
-    return forecast.stock_cover(archived_fact(spark, tables), stock(spark, tables), days)
+    """Days of stock left per stocked product at the last four weeks' selling rate.
+
+    The fact rows are read in two passes, so they are materialized once.
+    """
+    fact = materialize(archived_fact(spark, tables).select("Product", "Quantity_Sold", "Date"))
+    return forecast.stock_cover(fact, stock(spark, tables), days)
