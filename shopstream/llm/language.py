@@ -31,7 +31,7 @@ _SHOWN = np.where(_LETTER, np.arange(256), 32).astype(np.uint32)
 @dataclass(frozen=True)
 class LanguageModel:
     languages: list[str]
-    log_share: np.ndarray  # CELLS x languages
+    log_share: np.ndarray  # languages x CELLS
 
 
 def _lower(text: str) -> F.Column:
@@ -76,51 +76,65 @@ def train(docs: DataFrame, smoothing: float = 0.5) -> LanguageModel:
     counts = np.zeros((CELLS, len(languages)))
     column = {name: i for i, name in enumerate(languages)}
     counts[grams["cell"].to_numpy(), [column[x] for x in grams["lang"].to_pylist()]] = grams["n"].to_numpy()
-    return LanguageModel(languages, np.log((counts + smoothing) / (counts.sum(0) + smoothing * CELLS)).astype(np.float32))
+    share = np.log((counts + smoothing) / (counts.sum(0) + smoothing * CELLS)).astype(np.float32)
+    return LanguageModel(languages, np.ascontiguousarray(share.T))
 
 
-def _fit(like: np.ndarray, first: np.ndarray, words: np.ndarray, allowed: np.ndarray, rounds: int, prior: float) -> tuple[np.ndarray, np.ndarray]:
-    """Expectation-maximisation of each document's language shares, and the log-likelihood they reach."""
-    of_word = np.repeat(np.arange(len(first)), words)
-    share = (allowed / allowed.sum(1, keepdims=True)).astype(np.float32)
+def _fit(like: np.ndarray, words: np.ndarray, share: np.ndarray, rounds: int, prior: float) -> tuple[np.ndarray, np.ndarray]:
+    """Expectation-maximisation of each document's language shares from a first guess, and the log-likelihood they reach.
+
+    ``like`` has a row per language and a column per word, ``share`` a row per language and a column per document.
+    A language with share 0 stays out.
+    """
+    first = np.cumsum(words) - words
+    allowed = share > 0
     for _ in range(rounds):
-        part = like * share[of_word]
-        part /= part.sum(1, keepdims=True)
-        share = (np.add.reduceat(part, first) + prior * allowed) / (words[:, None] + prior * allowed.sum(1, keepdims=True))
-        share = share.astype(np.float32)
-    return share, np.add.reduceat(np.log((like * share[of_word]).sum(1)), first)
+        part = [x * np.repeat(s, words) for x, s in zip(like, share)]
+        total = sum(part)
+        count = np.stack([np.add.reduceat(x / total, first) for x in part])
+        share = ((count + prior * allowed) / (words + prior * allowed.sum(0))).astype(np.float32)
+    return share, np.add.reduceat(np.log(sum(x * np.repeat(s, words) for x, s in zip(like, share))), first)
 
 
-def mixtures(data: np.ndarray, bounds: np.ndarray, model: LanguageModel, rounds: int = 8, prior: float = 0.25, penalty: float = 1.0) -> tuple[np.ndarray, np.ndarray]:
+def mixtures(data: np.ndarray, bounds: np.ndarray, model: LanguageModel, rounds: int = 6, prior: float = 0.25, penalty: float = 1.0) -> tuple[np.ndarray, np.ndarray]:
     """Language shares per text (rows sum to 1, or to 0 for a text without words), and the rows that have words.
 
-    The candidates are the one, two, ... languages with the largest shares. A
-    further language is taken while the log-likelihood grows by more than
-    ``penalty`` times half the logarithm of the number of words plus one.
+    The candidates are the one, two, ... languages with the largest shares. A further language is taken
+    while the log-likelihood grows by more than ``penalty`` times one plus half the logarithm of the number of words.
     """
-    shares = np.zeros((len(bounds) - 1, len(model.languages)), np.float32)
+    languages = len(model.languages)
+    shares = np.zeros((len(bounds) - 1, languages), np.float32)
     cell, at, begins = _grams(data)
-    if not len(at) or not model.languages:
+    if not len(at) or not languages:
         return shares, np.zeros(0, np.int64)
-    like = np.add.reduceat(model.log_share[cell], begins)
+    like = np.stack([np.add.reduceat(column[cell], begins) for column in model.log_share])
     # One odd word, such as a name, is never more than weak evidence against a language.
-    like = np.maximum(np.exp(like - like.max(1, keepdims=True)), np.float32(1e-4))
+    like = np.maximum(np.exp(like - like.max(0)), np.float32(1e-4))
     rows, first, words = np.unique(np.searchsorted(bounds, at[begins], side="right") - 1, return_index=True, return_counts=True)
-    everything = np.ones((len(rows), len(model.languages)), np.float32)
-    full, _ = _fit(like, first, words, everything, rounds, prior)
-    rank = np.argsort(np.argsort(-full, axis=1, kind="stable"), axis=1)
-    best, value = None, None
-    for k in range(1, len(model.languages) + 1):
-        share, likelihood = _fit(like, first, words, (rank < k).astype(np.float32), 1 if k == 1 else rounds, prior)
-        likelihood = likelihood - penalty * k * (0.5 * np.log(words) + 1)
-        if best is None:
-            best, value = share, likelihood
-            continue
-        better = likelihood > value
-        if not better.any():
+    alone = np.stack([np.add.reduceat(np.log(x), first) for x in like])
+    cost = penalty * (0.5 * np.log(words) + 1)
+    best, value = np.zeros((languages, len(rows)), np.float32), alone.max(0)
+    best[alone.argmax(0), np.arange(len(rows))] = 1
+    # No mixture has a log-likelihood above 0, so many documents need no closer look.
+    open_ = np.flatnonzero(value + cost < 0)
+    full = None
+    for k in range(2, languages + 1):
+        if not len(open_):
             break
-        best, value = np.where(better[:, None], share, best), np.maximum(likelihood, value)
-    shares[rows] = best
+        chosen = np.zeros(len(rows), bool)
+        chosen[open_] = True
+        own = like[:, np.repeat(chosen, words)]
+        if full is None:
+            full = np.zeros_like(best)
+            full[:, open_], _ = _fit(own, words[open_], np.full((languages, len(open_)), 1 / languages, np.float32), rounds, prior)
+            rank = np.argsort(np.argsort(-full, axis=0, kind="stable"), axis=0)
+        guess = np.where(rank[:, open_] < k, full[:, open_], 0)
+        share, likelihood = _fit(own, words[open_], (guess / guess.sum(0)).astype(np.float32), rounds // 2, prior)
+        likelihood -= (k - 1) * cost[open_]
+        better = likelihood > value[open_]
+        open_ = open_[better]
+        best[:, open_], value[open_] = share[:, better], likelihood[better]
+    shares[rows] = best.T
     return shares, rows
 
 

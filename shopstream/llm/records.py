@@ -16,8 +16,9 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
+from itertools import zip_longest
 
 import numpy as np
 import pyarrow as pa
@@ -26,12 +27,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopstream.llm.storage import file_system, new_file, stored
-from shopstream.llm.text import word_blocks
+from shopstream.llm.text import slices, word_blocks
 
 #: A document without an id is stored under this one.
 NO_ID = -(1 << 63)
-#: Words whose tokens a worker remembers, about 100 MB at most.
-KNOWN_WORDS = 400_000
+#: A worker remembers the tokens of up to twice as many words, in about 200 MB.
+KNOWN_WORDS = 500_000
 
 
 def masked_crc(data: bytes) -> int:
@@ -70,34 +71,59 @@ def record_at(uri: str, number: int) -> bytes:
         return read_record(file)
 
 
-@lru_cache(maxsize=1)
-def word_encoder(vocabulary: str, width: int) -> Callable[[bytes], bytes]:
-    """Encode a text as token ids of ``width`` bytes, word by word.
+class WordEncoder:
+    """Encodes texts as token ids, word by word, and remembers the words it has seen.
 
-    The vocabulary must split at white space and drop it, so a word's tokens
-    do not depend on its neighbours. Each worker keeps the words it has seen.
+    The vocabulary must split at white space and drop it, so that a word's tokens do not depend on its neighbours.
     """
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_str(vocabulary)
-    kind = np.dtype(f"<u{width}")
-    seen: dict[bytes, bytes] = {}
 
-    def encode(text: bytes) -> bytes:
-        out = []
-        for words in word_blocks(text):
-            new = [w for w in set(words) if w not in seen]
-            if len(seen) + len(new) > KNOWN_WORDS:
-                seen.clear()
-                new = list(set(words))
-            encoded = tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-            for word, tokens in zip(new, encoded):
-                seen[word] = np.array(tokens.ids, kind).tobytes()
-            out.append(b"".join([seen[w] for w in words]))
-        return b"".join(out)
-
-    return encode
+    def __init__(self, vocabulary: str, width: int):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_str(vocabulary)
+        self.kind = np.dtype(f"<u{width}")
+        self.seen: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
+        marks = [(c, self._ids(c)) for c in "~^|=+"]
+        self.mark, self.mark_id = next(((c, ids[0]) for c, ids in marks if len(ids) == 1), (None, None))
+
+    def _ids(self, text: str) -> list[int]:
+        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def _encode_words(self, words: list[bytes]) -> None:
+        """Encode many words in one call, with a mark of one token between them; words that hold the mark go alone."""
+        alone = [w for w in words if self.mark is None or self.mark.encode() in w]
+        self.seen.update((w, np.array(self._ids(w.decode()), self.kind).tobytes()) for w in alone)
+        words = [w for w in words if w not in self.seen]
+        if not words:
+            return
+        ids = np.array(self._ids(f" {self.mark} ".join([*(w.decode() for w in words), ""])))
+        ends = np.flatnonzero(ids == self.mark_id)
+        data, width = ids.astype(self.kind).tobytes(), self.kind.itemsize
+        starts = np.concatenate([[0], ends[:-1] + 1]) * width
+        self.seen.update(zip(words, [data[i:j] for i, j in zip(starts.tolist(), (ends * width).tolist())], strict=True))
+
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        """The token ids of each text, one after the other in ``width`` bytes each."""
+        out = [[] for _ in texts]
+        for block in zip_longest(*map(word_blocks, texts), fillvalue=()):
+            new = set().union(*block).difference(self.seen)
+            if len(self.seen) > KNOWN_WORDS:
+                # Common words return from the older half, rare ones are forgotten with it.
+                self.older, self.seen, new = self.seen, {}, set().union(*block)
+            known = self.older.keys() & new
+            self.seen.update((w, self.older[w]) for w in known)
+            new = list(new - known)
+            for first in range(0, len(new), 2000):
+                self._encode_words(new[first : first + 2000])
+            for ids, words in zip(out, block):
+                ids.append(b"".join([self.seen[w] for w in words]))
+        return [b"".join(x) for x in out]
+
+
+#: One encoder per worker process, kept from task to task.
+word_encoder = lru_cache(maxsize=1)(WordEncoder)
 
 
 def write_tokens(docs: DataFrame, vocabulary_file: str, folder: str, end_id: int) -> DataFrame:
@@ -116,17 +142,17 @@ def write_tokens(docs: DataFrame, vocabulary_file: str, folder: str, end_id: int
     end = end_id.to_bytes(width, "little")
 
     def written(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = word_encoder(vocabulary.value, width)
+        encoder = word_encoder(vocabulary.value, width)
         part, places, tokens, place = TaskContext.get().partitionId(), [], 0, 0
-        batches = (x for x in batches if x.num_rows)
+        batches = (x for batch in batches for x in slices(batch, 1))
         batch = next(batches, None)
         if batch is None:
             return
         uri = f"{folder}/part-{part:05d}"
         with new_file(f"{uri}.rec") as file:
             while batch is not None:
-                for doc_id, text in zip(batch.column(0), batch.column(1)):
-                    ids = encode(text.as_py()) + end
+                for doc_id, text in zip(batch.column(0), encoder.encode(batch.column(1).to_pylist())):
+                    ids = text + end
                     record = framed(doc_id.as_py().to_bytes(8, "little", signed=True) + ids)
                     places.append(place)
                     place += file.write(record) or len(record)
