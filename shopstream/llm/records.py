@@ -122,8 +122,10 @@ class WordEncoder:
         return [b"".join(x) for x in out]
 
 
-#: One encoder per worker process, kept from task to task.
-word_encoder = lru_cache(maxsize=1)(WordEncoder)
+@lru_cache(maxsize=1)
+def word_encoder(vocabulary: str, width: int) -> WordEncoder:
+    """The worker process's encoder, kept from task to task."""
+    return WordEncoder(vocabulary, width)
 
 
 def write_tokens(docs: DataFrame, vocabulary_file: str, folder: str, end_id: int) -> DataFrame:
