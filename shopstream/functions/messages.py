@@ -39,8 +39,12 @@ OUTCOMES = (EMPTY, MALFORMED, MISSING, BAD_VALUE, VALID)
 _JSON_OBJECT_START = r"^[ \t\r\n]*\{"
 _JSON_NUMBER_START = r"^-?[0-9]"
 _CORRUPT = "_corrupt"
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
-_AS_VARIANTS = ", ".join(f"{k} variant" for k in SALE_FIELDS) + f", {_CORRUPT} string"
+_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "allowSingleQuotes": "false"}
+# A parser stops after the first object and ignores what follows. Read as an array that must end with
+# a mark of our own, a text with anything after its object fails.
+_END = "_end"
+_AS_VARIANTS = "array<struct<" + ", ".join(f"{k}: variant" for k in SALE_FIELDS) + f", {_END}: int>>"
+_ARRAY_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
 _AS_INTEGERS = f"Sale_ID bigint, Quantity_Sold int, {_CORRUPT} string"
 
 
@@ -72,17 +76,18 @@ def parse_sale_messages(messages: DataFrame, value_column: str = "value") -> Dat
             "Value": text,
             "_empty": raw.isNull() | (F.length(raw) == 0),
             "_object": F.coalesce(F.is_valid_utf8(text) & text.rlike(_JSON_OBJECT_START), F.lit(False)),
-            "_v": F.from_json(text, _AS_VARIANTS, _PARSE_OPTIONS),
+            "_v": F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{_END}":1}}]')), _AS_VARIANTS, _ARRAY_OPTIONS),
             "_i": F.from_json(text, _AS_INTEGERS, _PARSE_OPTIONS),
         }
     )
-    v = {key: F.col(f"_v.{key}") for key in SALE_FIELDS}
+    v = {key: F.get("_v", F.lit(0))[key] for key in SALE_FIELDS}
+    whole = (F.size("_v") == 2) & F.get("_v", F.lit(0)).isNotNull() & (F.get("_v", F.lit(1))[_END] == 1)
     missing = F.lit(False)
     for key in SALE_FIELDS:
         missing = missing | v[key].isNull() | F.is_variant_null(v[key])
     fields = parsed.withColumns(
         {
-            "_malformed": ~F.col("_object") | F.col("_v").isNull() | F.col(f"_v.{_CORRUPT}").isNotNull(),
+            "_malformed": ~F.col("_object") | ~F.coalesce(whole, F.lit(False)),
             "_missing": missing,
             "_sale_id": F.col("_i.Sale_ID"),
             "_quantity": F.col("_i.Quantity_Sold"),

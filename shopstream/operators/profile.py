@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from shopstream.operators import quantiles
 from shopstream.operators.cleaning import export_lines, is_blank, is_header
 from shopstream.schemas import EXPORT_COLUMNS, EXPORT_HEADERS
-from shopstream.session import parallelism
 
 QUARTILES = (0.25, 0.5, 0.75)
 
@@ -175,17 +174,12 @@ def _stats_rows(row: DataFrame, structs: list[Column]) -> DataFrame:
     return row.select(F.inline(F.array(*structs)))
 
 
-def describe_numeric(
-    df: DataFrame, columns: Sequence[str], max_distinct: int = quantiles.DEFAULT_MAX_DISTINCT
-) -> DataFrame:
+def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, mean, sample deviation, extremes and interpolated quartiles per column.
 
     Quartiles interpolate linearly at position ``p * (count - 1)``. One
-    aggregate computes the moments and each column's number of distinct
-    values; columns under ``max_distinct`` get their quartiles from Spark's
-    exact ``percentile`` in a second aggregate, larger ones by distributed
-    refinement (``shopstream.operators.quantiles``). The result is four
-    numbers per column, built into a small DataFrame.
+    aggregate computes the moments of all columns, ``exact_quantiles`` their quartiles.
+    The result is one row per column, built into a small DataFrame.
     """
     aggs = []
     for c in columns:
@@ -196,27 +190,14 @@ def describe_numeric(
             F.stddev_samp(x).alias(f"{c}__std"),
             F.min(x).alias(f"{c}__min"),
             F.max(x).alias(f"{c}__max"),
-            F.approx_count_distinct(x).alias(f"{c}__d"),
         ]
     stats = df.agg(*aggs).first()
-    small = [c for c in columns if stats[f"{c}__d"] <= max_distinct]
-    quartile_values: dict[str, list] = {}
-    if small:
-        row = df.agg(
-            *[F.percentile(F.col(c).cast("double"), list(QUARTILES)).alias(c) for c in small]
-        ).first()
-        quartile_values = {c: list(row[c]) if row[c] is not None else [None] * 3 for c in small}
-    for c in columns:
-        if c not in quartile_values:
-            quartile_values[c] = quantiles.exact_quantiles(df, c, QUARTILES, max_distinct=0)
-    rows = []
-    for c in columns:
-        n = stats[f"{c}__n"]
-        q = quartile_values[c]
-        rows.append(
-            (c, n, stats[f"{c}__mean"], stats[f"{c}__std"] if n >= 2 else None,
-             stats[f"{c}__min"], q[0], q[1], q[2], stats[f"{c}__max"])
-        )
+    quartiles = quantiles.exact_quantiles(df, {c: stats[f"{c}__n"] for c in columns}, QUARTILES)
+    rows = [
+        (c, stats[f"{c}__n"], stats[f"{c}__mean"], stats[f"{c}__std"] if stats[f"{c}__n"] >= 2 else None,
+         stats[f"{c}__min"], *quartiles[c], stats[f"{c}__max"])
+        for c in columns
+    ]
     return df.sparkSession.createDataFrame(rows, DESCRIBE_SCHEMA)
 
 
@@ -305,7 +286,7 @@ def duplicate_rows(df: DataFrame, columns: Sequence[str] | None = None, chunk: i
         F.explode(F.sequence(F.lit(0), F.floor((repeats - 1) / chunk).cast("bigint"))).alias("_chunk"),
     )
     size = F.least(F.lit(chunk).cast("bigint"), F.col("_repeats") - F.col("_chunk") * chunk)
-    spread = chunks.repartition(parallelism(df.sparkSession))
+    spread = chunks.hint("rebalance")
     return spread.select(*cols, F.explode(F.sequence(F.lit(1).cast("bigint"), size)).alias("_copy")).drop("_copy")
 
 

@@ -1,132 +1,56 @@
-"""Exact quantiles that never gather a whole column in one task.
+"""Exact quantiles of several columns, without gathering any column in one task.
 
-Spark's exact ``percentile`` keeps one entry per distinct value in a single
-aggregation buffer, which is fine for a few thousand prices but not for a
-column such as an order number that grows with the data. ``exact_quantiles``
-checks the number of distinct values first and uses ``percentile`` only under
-a bound. Above it, it finds the values at the needed ranks by refinement:
+1. A mergeable sketch (``percentile_approx``) gives two values around each
+   wanted quantile. Its rank error is at most ``1 / accuracy`` of the rows.
+2. One aggregate counts the rows below each of these brackets.
+3. The values inside the brackets, a few rows in ``accuracy``, are counted and
+   put in order, and the wanted ranks are read off.
 
-1. ``percentile_approx`` (a mergeable sketch with rank error about
-   ``m / accuracy`` over ``m`` rows) brackets each wanted rank by two values;
-2. one aggregate counts exactly how many rows lie below the bracket and how
-   many distinct values lie inside it;
-3. once a bracket holds few distinct values, those values and their counts are
-   collected (a bounded number of rows) and the rank is read off; otherwise
-   the bracket is refined again.
-
-Each round shrinks a bracket by about ``accuracy / 4``, so even 10^12 rows
-need three or four rounds, every one a distributed aggregate.
+Every step serves all columns and quantiles at once, and is the same for small and large tables.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_MAX_DISTINCT = 1_000_000
-DEFAULT_MAX_COLLECT = 100_000
 DEFAULT_ACCURACY = 10_000
-MAX_ROUNDS = 12
-
-
-def _inside(v: Column, lo: float | None, hi: float | None) -> Column:
-    cond = F.lit(True)
-    if lo is not None:
-        cond = cond & (v >= F.lit(lo))
-    if hi is not None:
-        cond = cond & (v <= F.lit(hi))
-    return cond
-
-
-def values_at_ranks(
-    values: DataFrame,
-    n: int,
-    ranks: Sequence[int],
-    max_collect: int = DEFAULT_MAX_COLLECT,
-    accuracy: int = DEFAULT_ACCURACY,
-) -> dict[int, float]:
-    """Values at 0-based ``ranks`` of the ascending order of column ``v`` (``n`` non-null rows)."""
-    v = F.col("v")
-    # rank -> (lo, hi, rows below lo, rows inside, distinct values inside)
-    windows = {r: (None, None, 0, n, n if n <= max_collect else None) for r in ranks}
-    found: dict[int, float] = {}
-    for _ in range(MAX_ROUNDS):
-        if not windows:
-            return found
-        ready = {r: w for r, w in windows.items() if w[4] is not None and w[4] <= max_collect}
-        for r, (lo, hi, below, _, _) in ready.items():
-            rows = (
-                values.where(_inside(v, lo, hi))
-                .groupBy("v")
-                .agg(F.count(F.lit(1)).alias("c"))
-                .orderBy("v")
-                .collect()
-            )
-            seen = below
-            for row in rows:
-                seen += row["c"]
-                if seen > r:
-                    found[r] = row["v"]
-                    break
-            del windows[r]
-        if not windows:
-            return found
-        brackets = []
-        for r, (lo, hi, below, m, _) in windows.items():
-            local = r - below
-            slack = 2.0 / accuracy
-            p_lo = min(max(local / m - slack, 0.0), 1.0)
-            p_hi = min(max((local + 1) / m + slack, 0.0), 1.0)
-            brackets.append(
-                F.percentile_approx(F.when(_inside(v, lo, hi), v), [p_lo, p_hi], accuracy).alias(f"b{r}")
-            )
-        approx = values.agg(*brackets).first()
-        counts = []
-        for r in windows:
-            a, b = approx[f"b{r}"]
-            counts += [
-                F.count_if(v < F.lit(a)).alias(f"below{r}"),
-                F.count_if(_inside(v, a, b)).alias(f"in{r}"),
-                F.approx_count_distinct(F.when(_inside(v, a, b), v)).alias(f"d{r}"),
-            ]
-        exact = values.agg(*counts).first()
-        for r in list(windows):
-            a, b = approx[f"b{r}"]
-            below, inside = exact[f"below{r}"], exact[f"in{r}"]
-            lo, hi, old_below, old_m, _ = windows[r]
-            if below <= r < below + inside:
-                distinct = exact[f"d{r}"]
-                windows[r] = (a, b, below, inside, 1 if a == b else distinct)
-            else:
-                # The sketch missed; keep the old bracket and gather it if it is small enough.
-                windows[r] = (lo, hi, old_below, old_m, max_collect if old_m <= max_collect else None)
-    raise RuntimeError("quantile refinement did not converge")
 
 
 def exact_quantiles(
-    df: DataFrame,
-    column: str,
-    probs: Sequence[float],
-    max_distinct: int = DEFAULT_MAX_DISTINCT,
-    max_collect: int = DEFAULT_MAX_COLLECT,
-    accuracy: int = DEFAULT_ACCURACY,
-) -> list[float | None]:
-    """Linearly interpolated quantiles at position ``p * (n - 1)`` of the ascending values."""
-    values = df.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull())
-    stats = values.agg(F.count(F.lit(1)).alias("n"), F.approx_count_distinct("v").alias("d")).first()
-    n, distinct = stats["n"], stats["d"]
-    if n == 0:
-        return [None for _ in probs]
-    if distinct <= max_distinct:
-        return list(values.agg(F.percentile("v", list(probs))).first()[0])
-    positions = [p * (n - 1) for p in probs]
-    ranks = sorted({math.floor(x) for x in positions} | {math.ceil(x) for x in positions})
-    at = values_at_ranks(values, n, ranks, max_collect, accuracy)
-    result = []
-    for x in positions:
-        lo, hi = at[math.floor(x)], at[math.ceil(x)]
-        result.append(lo + (hi - lo) * (x - math.floor(x)))
+    df: DataFrame, counts: Mapping[str, int], probs: Sequence[float], accuracy: int = DEFAULT_ACCURACY
+) -> dict[str, list[float | None]]:
+    """Linearly interpolated quantiles at position ``p * (n - 1)`` of the ascending values of each column.
+
+    ``counts`` maps each column to its number of non-null values; a column without values has null quantiles.
+    """
+    wanted = [(c, i, p * (n - 1), n) for c, n in counts.items() if n for i, p in enumerate(probs)]
+    result: dict[str, list[float | None]] = {c: [None] * len(probs) for c in counts}
+    if not wanted:
+        return result
+    value = {c: F.col(c).cast("double") for c in counts}
+    around = []
+    for k, (c, _, position, n) in enumerate(wanted):
+        low = max(0.0, math.floor(position) / n - 2 / accuracy)
+        high = min(1.0, (math.ceil(position) + 1) / n + 2 / accuracy)
+        around.append(F.percentile_approx(value[c], [low, high], accuracy).alias(f"q{k}"))
+    brackets = df.agg(*around).first()
+    below = df.agg(*[F.count_if(value[w[0]] < brackets[k][0]).alias(f"q{k}") for k, w in enumerate(wanted)]).first()
+    inside = [
+        F.when(value[w[0]].between(*brackets[k]), F.struct(F.lit(k).alias("k"), value[w[0]].alias("v")))
+        for k, w in enumerate(wanted)
+    ]
+    found = df.select(F.inline(F.array_compact(F.array(*inside)))).groupBy("k", "v").agg(F.count("*").alias("n"))
+    ranked = found.withColumn("upto", F.sum("n").over(Window.partitionBy("k").orderBy("v")))
+    offset = F.element_at(F.lit([below[k] for k in range(len(wanted))]), F.col("k") + 1) + F.col("upto")
+    first, second = (
+        F.element_at(F.lit([rounded(w[2]) for w in wanted]), F.col("k") + 1) for rounded in (math.floor, math.ceil)
+    )
+    at = ranked.groupBy("k").agg(F.min(F.when(offset > first, F.col("v"))), F.min(F.when(offset > second, F.col("v"))))
+    for k, low, high in at.collect():
+        c, i, position, _ = wanted[k]
+        result[c][i] = low + (high - low) * (position - math.floor(position))
     return result

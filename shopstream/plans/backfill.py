@@ -12,9 +12,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopstream.functions.messages import encode_sale_messages
 from shopstream.operators.sales import complete_lines, incomplete_lines, to_fact
-from shopstream.operators.stock import positions_from_units, units_by_product
+from shopstream.operators.stock import add_units, positions_from_units, units_by_product
 from shopstream.plans.inputs import history_sales, stock
 from shopstream.session import run_folder
 from shopstream.sinks.messages import FileTopic, publish_sales
@@ -28,6 +27,7 @@ from shopstream.sinks.serving import (
     read_table,
     write_table,
 )
+from shopstream.streaming.ingest import live_units
 
 HISTORY_UNITS = "history_units"
 HISTORY_REJECTS = "history_rejects"
@@ -44,19 +44,19 @@ def backfill(
     """Load sale lines into the serving tables.
 
     Lines with a null field go to the ``history_rejects`` table instead of the
-    sales table. The stocks table is overwritten, so a rerun leaves it the
-    same; the history's units per product are kept as ``history_units``, the
-    opening totals of a live stream. ``sales_table`` and ``stocks_table``
+    sales table. Every table is replaced, so a rerun leaves it the same. The
+    history's units per product are kept as ``history_units``, the opening totals
+    of a live stream, and units that a stream has counted before stay in the stocks table. ``sales_table`` and ``stocks_table``
     choose which side to load.
     """
     ensure_serving_tables(spark, store)
     complete = complete_lines(sales)
     if sales_table:
-        load_sales_table(to_fact(complete), store)
+        load_sales_table(to_fact(complete), store, mode="overwrite")
         write_table(incomplete_lines(sales), store, HISTORY_REJECTS)
     if stocks_table:
         write_table(units_by_product(complete), store, HISTORY_UNITS)
-        units = history_units(spark, store)
+        units = add_units(history_units(spark, store), live_units(spark, store))
         load_stock_table(positions_from_units(units, read_stock()), store)
 
 
@@ -80,9 +80,9 @@ def backfill_sales_table(spark: SparkSession, tables: str, root: str | None = No
 
 
 def backfill_stock_positions(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
-    """Backfill the serving tables from the history and return the stocks table."""
+    """Backfill the stocks table from the history and return it."""
     store = ParquetStore(root or run_folder(spark, "backfill_stock_positions"))
-    backfill_history(spark, tables, store)
+    backfill_history(spark, tables, store, sales_table=False)
     return read_stocks_table(spark, store)
 
 
@@ -91,9 +91,3 @@ def publish_sale_messages(spark: SparkSession, tables: str, root: str | None = N
     topic = FileTopic(root or f"{run_folder(spark, 'publish_sale_messages')}/topic")
     publish_sales(history_sales(spark, tables), topic)
     return topic.read(spark).selectExpr("CAST(value AS STRING) AS value")
-
-
-def encoded_history(spark: SparkSession, tables: str) -> DataFrame:
-    """The messages the producer would send, without publishing them."""
-    return encode_sale_messages(history_sales(spark, tables))
-

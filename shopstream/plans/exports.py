@@ -17,7 +17,7 @@ from shopstream.operators.sales import to_fact
 from shopstream.plans.inputs import stock
 from shopstream.session import materialize, run_folder, use_wall_clock
 from shopstream.sinks.files import write_rejects_csv, write_sales_csv
-from shopstream.sources.files import read_export_rejects_csv, read_sales_csv
+from shopstream.sources.files import read_export_rejects_csv, read_raw_sales, read_sales_csv
 from shopstream.sources.tables import read_pos_exports
 
 CLEAN_MEASURES = ("Sale_ID", "Quantity_Sold", "Each_Price", "Sales")
@@ -40,7 +40,11 @@ def write_prepared(spark: SparkSession, tables: str, output: str) -> tuple[str,
     folder) and split into the two outputs, so the exports are deduplicated a
     single time.
     """
-    exports = _exports(spark, tables)
+    return write_cleaned(_exports(spark, tables), output)
+
+
+def write_cleaned(exports: DataFrame, output: str) -> tuple[str, str]:
+    """Write the prepared sales and the rejects of any export lines; returns both paths."""
     checked = cleaning.with_reject_reason(cleaning.clean_export_lines(exports))
     checked = materialize(checked)
     sales_path, rejects_path = f"{output}/sales", f"{output}/rejects"
@@ -56,6 +60,13 @@ def prepare_exports(spark: SparkSession, tables: str, output: str | None = None)
     return read_sales_csv(spark, sales_path)
 
 
+def prepare_folder(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Prepare the sales file from a folder of monthly export CSV files and read it back."""
+    use_wall_clock(spark)
+    sales_path, _ = write_cleaned(read_raw_sales(spark, folder), output or run_folder(spark, "prepare_folder"))
+    return read_sales_csv(spark, sales_path)
+
+
 def export_rejects(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """The quarantined export lines, as written beside the prepared sales."""
     folder = output or run_folder(spark, "export_rejects")

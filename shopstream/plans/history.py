@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shopstream.operators import ordering, profile, reports
 from shopstream.operators import stock as stock_ops
-from shopstream.plans.inputs import complete_history, history_fact, history_sales
+from shopstream.plans.inputs import complete_history, history_fact, history_sales, period
 from shopstream.session import run_folder, use_wall_clock
 from shopstream.sinks.files import write_stock_csv
 from shopstream.sources.files import read_stock_csv
@@ -27,7 +27,7 @@ def total_sales(spark: SparkSession, tables: str) -> DataFrame:
 
 def total_sales_for_month(spark: SparkSession, tables: str, year: int = 2024, month: int = 3) -> DataFrame:
     """Total Sales of one month picked with the date filter (March 2024 by default)."""
-    return reports.total_sales_for_month(history_fact(spark, tables), year, month)
+    return reports.total_sales_for_month(history_fact(spark, tables, *period(f"{year}-{month}")), year, month)
 
 
 def daily_sales(spark: SparkSession, tables: str) -> DataFrame:

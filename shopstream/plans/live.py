@@ -9,16 +9,19 @@ writes to its own folder under the shared ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream import schemas
 from shopstream.functions.messages import parse_sale_messages, valid_sales
-from shopstream.operators import forecast, reports
+from shopstream.operators import baskets, forecast, reports
 from shopstream.operators import stock as stock_ops
 from shopstream.operators.sales import to_fact
 from shopstream.plans.backfill import backfill_history, history_units
-from shopstream.plans.inputs import history_fact, stock
+from shopstream.plans.inputs import history_fact, history_sales, period, stock
 from shopstream.session import materialize, parallelism, run_folder, use_wall_clock
 from shopstream.sinks.serving import (
     ParquetStore,
@@ -178,14 +181,13 @@ def live_low_stock(
     return stock_ops.low_stock(read_stocks_table(spark, store), threshold)
 
 
-def live_sales_by_product(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
-    store = _serving(spark, "live_sales_by_product", tables, root, stocks=False)
-    return reports.sales_by_product(read_sales_table(spark, store))
+def live_sales_by_product(spark: SparkSession, tables: str) -> DataFrame:
+    """Revenue of every product over history and feed; nothing is copied to sum them up."""
+    return reports.sales_by_product(archived_fact(spark, tables))
 
 
-def live_top_products_by_month(spark: SparkSession, tables: str, n: int = 1, root: str | None = None) -> DataFrame:
-    store = _serving(spark, "live_top_products_by_month", tables, root, stocks=False)
-    return reports.top_products_by_month(read_sales_table(spark, store), n)
+def live_top_products_by_month(spark: SparkSession, tables: str, n: int = 1) -> DataFrame:
+    return reports.top_products_by_month(archived_fact(spark, tables), n)
 
 
 def live_monthly_sales(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
@@ -194,25 +196,65 @@ def live_monthly_sales(spark: SparkSession, tables: str, root: str | None = None
 
 
 def live_refill_by_month(
-    spark: SparkSession, tables: str, n: int = 5, threshold: float = stock_ops.DEFAULT_THRESHOLD,
-    root: str | None = None,
+    spark: SparkSession, tables: str, n: int = 5, threshold: float = stock_ops.DEFAULT_THRESHOLD
 ) -> DataFrame:
-    store = _serving(spark, "live_refill_by_month", tables, root, stocks=False)
-    return reports.refill_by_month(read_sales_table(spark, store), stock(spark, tables), n, threshold)
+    return reports.refill_by_month(archived_fact(spark, tables), stock(spark, tables), n, threshold)
+
+
+def feed_sales(spark: SparkSession, tables: str) -> DataFrame:
+    """Sale lines of every valid feed message, read as a batch."""
+    use_wall_clock(spark)
+    return valid_sales(parse_sale_messages(read_sale_messages(spark, tables)))
 
 
-def archived_fact(spark: SparkSession, tables: str) -> DataFrame:
-    """History and every valid feed message as fact rows, read as a batch."""
-    feed = valid_sales(parse_sale_messages(read_sale_messages(spark, tables)))
-    return history_fact(spark, tables).unionByName(to_fact(feed))
+def archived_fact(spark: SparkSession, tables: str, first: date | None = None, last: date | None = None) -> DataFrame:
+    """History and every valid feed message as fact rows, read as a batch; only those of a period, if given."""
+    feed = to_fact(feed_sales(spark, tables))
+    if first is not None:
+        feed = feed.where(F.col("Date") >= F.lit(first))
+    if last is not None:
+        feed = feed.where(F.col("Date") <= F.lit(last))
+    return history_fact(spark, tables, first, last).unionByName(feed)
+
+
+def product_sales_for_period(
+    spark: SparkSession, tables: str, periods: Sequence[str] = ("2024", "2024-12", "2024-12-24")
+) -> DataFrame:
+    """Revenue and units per product for each chosen year, month or day, over history and feed.
+
+    Sales are summed per day and product first, so that further periods cost little.
+    """
+    days = [period(p) for p in periods]
+    fact = archived_fact(spark, tables, min(d[0] for d in days), max(d[1] for d in days))
+    inside = [F.when(F.col("Date").between(F.lit(first), F.lit(last)), F.lit(p)) for p, (first, last) in zip(periods, days)]
+    daily = fact.groupBy("Date", "Product").agg(F.sum("Sales").alias("Sales"), F.sum("Quantity_Sold").alias("Units"))
+    chosen = daily.withColumn("Period", F.explode(F.array_compact(F.array(*inside))))
+    return chosen.groupBy("Period", "Product").agg(
+        F.sum("Sales").cast("decimal(18,2)").alias("Total_Sales"), F.sum("Units").cast("bigint").alias("Units_Sold")
+    )
+
+
+def sales_by_period_for_day(spark: SparkSession, tables: str, day: str = "2024-12-24") -> DataFrame:
+    """Total sales of one day over history and feed; 0.00 when it has none."""
+    chosen = period(day)
+    total = reports.total_sales(archived_fact(spark, tables, *chosen))
+    return total.select(F.lit(chosen[0]).alias("Date"), "Total_Sales")
+
+
+def products_bought_together(spark: SparkSession, tables: str) -> DataFrame:
+    """Pairs of products that share a sale, over all of history and feed; see ``baskets.pairs``."""
+    return baskets.pairs(history_sales(spark, tables).unionByName(feed_sales(spark, tables)))
 
 
 def product_demand_forecast(spark: SparkSession, tables: str, window: int = forecast.DEFAULT_WINDOW) -> DataFrame:
     """Next month's units per product from history and feed, with refill-ahead flags.
 
-    The fact rows are read in several passes, so they are materialized once.
+    Several passes read the sales, so they are summed per product and month and kept once.
     """
-    fact = materialize(archived_fact(spark, tables).select("Product", "Quantity_Sold", "Date", "Year", "Month"))
+    fact = materialize(
+        archived_fact(spark, tables).where("Date is not null").groupBy("Product", "Year", "Month")
+        .agg(F.sum("Quantity_Sold").alias("Quantity_Sold"), F.max("Date").alias("Date"))
+    )
     predicted = forecast.forecast_units(fact, window)
     units = stock_ops.units_by_product(fact)
     position = stock_ops.positions_from_units(units, stock(spark, tables))
@@ -222,7 +264,7 @@ def product_demand_forecast(spark: SparkSession, tables: str, window: int = fore
 def stock_cover_days(spark: SparkSession, tables: str, days: int = forecast.DEFAULT_COVER_DAYS) -> DataFrame:
     """Days of stock left per stocked product at the last four weeks' selling rate.
 
-    The fact rows are read in two passes, so they are materialized once.
+    Two passes read the sales, so they are summed per product and day and kept once.
     """
-    fact = materialize(archived_fact(spark, tables).select("Product", "Quantity_Sold", "Date"))
+    fact = materialize(archived_fact(spark, tables).groupBy("Product", "Date").agg(F.sum("Quantity_Sold").alias("Quantity_Sold")))
     return forecast.stock_cover(fact, stock(spark, tables), days)

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from pyspark.sql.types import (
     BinaryType,
-    BooleanType,
     DateType,
     DecimalType,
     DoubleType,
@@ -129,4 +128,3 @@ EXPORT_REJECTS = StructType(
     [StructField(c, StringType()) for c in EXPORT_COLUMNS] + [StructField("Reason", StringType())]
 )
 
-FLAG = BooleanType()

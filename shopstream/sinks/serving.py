@@ -75,13 +75,16 @@ def ensure_serving_tables(spark: SparkSession, store: ParquetStore | JdbcStore)
             writer.parquet(store.path(table))
 
 
-def load_sales_table(fact: DataFrame, store: ParquetStore | JdbcStore) -> None:
-    """Append fact rows to the ``sales`` table."""
+def load_sales_table(fact: DataFrame, store: ParquetStore | JdbcStore, mode: str = "append") -> None:
+    """Add fact rows to the ``sales`` table; ``mode="overwrite"`` replaces those loaded before.
+
+    The live stream's rows lie in a folder of their own, so replacing a load leaves them alone.
+    """
     rows = fact.select(*schemas.FACT.fieldNames())
     if isinstance(store, JdbcStore):
-        _with_batch_tags(rows).write.mode("append").jdbc(store.url, "sales", properties=store.properties)
+        _with_batch_tags(rows).write.mode(mode).option("truncate", "true").jdbc(store.url, "sales", properties=store.properties)
     else:
-        rows.write.mode("append").partitionBy(*FACT_PARTITIONS).parquet(store.path("sales"))
+        rows.write.mode(mode).partitionBy(*FACT_PARTITIONS).parquet(store.path("sales"))
 
 
 def load_stock_table(position: DataFrame, store: ParquetStore | JdbcStore, mode: str = "overwrite") -> None:

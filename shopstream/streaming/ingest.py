@@ -41,8 +41,12 @@ from shopstream.sinks.serving import (
     ParquetStore,
     append_batch_once,
     load_stock_table,
+    read_table,
+    write_table,
 )
 
+LIVE_UNITS = "live_units"
+
 DEFAULT_TRIGGER = {"processingTime": "5 seconds"}
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 CATCH_UP = {"availableNow": True}
@@ -208,6 +212,13 @@ def stream_snapshot(
                 spark.conf.set(key, value)
 
 
+def live_units(spark: SparkSession, store: ParquetStore) -> DataFrame:
+    """Units per product that the stream has counted so far; none before its first batch."""
+    schema = "Product string, Total_Quantity_Sold bigint"
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(store.path(LIVE_UNITS))
+    return read_table(spark, store, LIVE_UNITS, schema)
+
+
 def stream_stock_table(
     parsed: DataFrame,
     settings: StreamSettings,
@@ -219,10 +230,13 @@ def stream_stock_table(
 
     ``read_stock`` is called in every micro-batch, so the latest stock levels
     apply. ``opening_units`` adds totals loaded before the stream began, such
-    as the backfilled history's.
+    as the backfilled history's. The stream's own totals are kept as ``live_units``, so that
+    the table can be built again when no new message comes.
     """
 
     def finish(units: DataFrame) -> DataFrame:
+        write_table(units, settings.store, LIVE_UNITS)
+        units = live_units(units.sparkSession, settings.store)
         totals = units if opening_units is None else add_units(units, opening_units())
         return positions_from_units(totals, read_stock()).select(*schemas.POSITION.fieldNames())
 
@@ -237,14 +251,18 @@ def stream_stock_table(
 
 
 def console_stream(parsed: DataFrame, settings: StreamSettings, rows: int = 20) -> StreamingQuery:
-    """Print each micro-batch of fact rows, untruncated, for debugging."""
+    """Print the first ``rows`` fact rows of each micro-batch, untruncated, for debugging; only these reach the driver."""
+
+    def show(batch: DataFrame, batch_id: int) -> None:
+        print(f"Batch: {batch_id}")
+        batch.show(rows, truncate=False)
+
     return (
         to_fact(valid_sales(parsed))
         .writeStream.queryName(settings.query_name("console"))
-        .format("console")
         .outputMode("append")
-        .option("truncate", "false")
-        .option("numRows", str(rows))
+        .foreachBatch(show)
+        .option("checkpointLocation", settings.store.checkpoint("console"))
         .trigger(**settings.trigger_args())
         .start()
     )
@@ -321,17 +339,14 @@ def ingest(
     return queries
 
 
-def await_all(spark: SparkSession, queries: list[StreamingQuery]) -> None:
-    """Wait for every query; when one fails, stop all of them and raise its error."""
-    active = list(queries)
+def await_all(spark: SparkSession, queries: list[StreamingQuery], every: float = 0.2) -> None:
+    """Wait for these queries; when one fails, stop the others and raise its error.
+
+    Each query is asked on its own, so other streams of the session neither end the wait nor are stopped.
+    """
     try:
-        while active:
-            spark.streams.awaitAnyTermination()
-            spark.streams.resetTerminated()
-            for q in active:
-                if not q.isActive and q.exception() is not None:
-                    raise RuntimeError(f"streaming query {q.name} failed: {q.exception()}")
-            active = [q for q in active if q.isActive]
+        while any([not q.awaitTermination(every) for q in queries]):
+            pass
     except BaseException:
         for q in queries:
             if q.isActive:

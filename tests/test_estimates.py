@@ -125,14 +125,23 @@ def test_top_values_limits_groups_before_the_shuffle(spark, data_root):
 
 
 @pytest.mark.parametrize("column", ["sale_id", "quantity_sold", "sales"])
-def test_refined_quantiles_are_exact(spark, tables, column):
+def test_quantiles_are_exact(spark, tables, column):
     from shopstream.operators.quantiles import exact_quantiles
 
     frame = pd.read_parquet(f"{tables}/sale_history.parquet")
     expected = np.percentile(frame[column].dropna().to_numpy(dtype=float), [25, 50, 75])
     df = spark.read.parquet(f"{tables}/sale_history.parquet")
-    got = exact_quantiles(df, column, (0.25, 0.5, 0.75), max_distinct=0, max_collect=50, accuracy=100)
-    assert got == pytest.approx(list(expected))
+    for accuracy in (100, 10_000):
+        got = exact_quantiles(df, {column: frame[column].count()}, (0.25, 0.5, 0.75), accuracy)
+        assert got[column] == pytest.approx(list(expected))
+
+
+def test_quantiles_of_few_values(spark):
+    from shopstream.operators.quantiles import exact_quantiles
+
+    df = spark.createDataFrame([(1.0, 5.0, None), (2.0, 5.0, None), (4.0, None, None)], "a double, b double, c double")
+    got = exact_quantiles(df, {"a": 3, "b": 2, "c": 0}, (0.25, 0.5, 0.75))
+    assert got == {"a": [1.5, 2.0, 3.0], "b": [5.0, 5.0, 5.0], "c": [None, None, None]}
 
 
 def test_duplicate_rows_in_chunks(spark):

@@ -56,6 +56,13 @@ CASES = [
     ("truncated", variant()[:40], "malformed"),
     ("not json", b"heartbeat 1", "malformed"),
     ("array", b"[1, 2]", "malformed"),
+    ("text after the object", variant() + b" and more", "malformed"),
+    ("two objects", variant() + b" " + variant(), "malformed"),
+    ("two objects with a comma", variant() + b"," + variant(), "malformed"),
+    ("extra brace", variant() + b"}", "malformed"),
+    ("array closed early", variant() + b"],[" + variant(), "malformed"),
+    ("single quotes", variant().replace(b'"', b"'"), "malformed"),
+    ("spaces around", b" " + variant() + b"\n", "valid"),
     ("bad utf8", b'{"Product": "\xc3\x28"}', "malformed"),
     ("empty", b"", "empty"),
     ("null", None, "empty"),
