@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from shopstream.llm.storage import stored
 
 #: Documents balanced together in one task.
-GROUP_ROWS = 20_000
+GROUP_ROWS = 2_000
 _SETTLED = 1e-9
 
 
