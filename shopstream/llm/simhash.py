@@ -137,8 +137,15 @@ def similar_fingerprints(prints: DataFrame, max_distance: int = 4) -> DataFrame:
     low_bits = BITS - lead_bits
     lead = F.shiftrightunsigned("fingerprint", low_bits) if lead_bits else F.lit(0).cast("bigint")
     near = np.concatenate(flips(lead_bits, min(lead_bits, max_distance // 2))).astype(np.int64).tolist()
-    sizes = prints.groupBy(lead.alias("lead")).agg(
-        F.greatest(F.lit(0), F.ceil(F.log2(F.count("*") / (2 * GROUP_ROWS)))).cast("int").alias("part_bits")
+    away = F.bit_count("near")
+    # A group also takes values from fingerprints with other leading bits, and may have none of its own.
+    made = F.element_at(F.lit([sum(math.comb(low_bits, k) for k in range(max_distance // 2 - used + 1)) for used in range(max_distance // 2 + 1)]), away + 1)
+    most = 2 * GROUP_ROWS * sum(math.comb(BITS, k) for k in range(max_distance // 2 + 1))
+    sizes = (
+        prints.groupBy(lead.alias("own")).agg(F.count("*").alias("n"))
+        .withColumn("near", F.explode(F.lit(near)))
+        .groupBy(F.col("own").bitwiseXOR(F.col("near").cast("bigint")).alias("lead"))
+        .agg(F.greatest(F.lit(0), F.ceil(F.log2(F.sum(F.col("n") * made) / most))).cast("int").alias("part_bits"))
     )
     sent = (
         prints.withColumn("near", F.explode(F.lit(near)))

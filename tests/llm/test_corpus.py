@@ -69,6 +69,15 @@ def test_close_values_in_many_groups(monkeypatch, spark):
     assert [found.get(i, i) for i in range(len(values))] == groups
 
 
+def test_links_between_groups_without_fingerprints_of_their_own(monkeypatch, spark):
+    """Two fingerprints that differ in four leading bits only meet on values whose leading bits neither has."""
+    monkeypatch.setattr(simhash, "GROUP_ROWS", 1)
+    draw = random.Random(10)
+    values = [0, 0b1111 << 59] + [(31 << 58) + draw.getrandbits(50) for _ in range(60)]
+    links = simhash.similar_fingerprints(spark.createDataFrame([(v, i) for i, v in enumerate(values)], "fingerprint bigint, node bigint"))
+    assert (1, 0) in {tuple(r) for r in links.collect()}
+
+
 def test_components_of_a_long_chain(spark):
     order = random.Random(3).sample(range(200), 200)
     links = [(max(a, b), min(a, b)) for a, b in zip(order[:150], order[1:150])]
