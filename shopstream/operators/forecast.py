@@ -1,18 +1,20 @@
 """Next month's demand per product, for refilling ahead of time.
 
 The forecast is a least-squares line through each product's units over the
-last ``window`` months, with months without sales counted as zero, evaluated
-one month after the last month with any sale. The sums the line needs are
+``window`` months before, with months without sales counted as zero, evaluated
+at the month to forecast. The sums the line needs are
 aggregated per product in one pass; the zero months only change the constant
 sums over the month index, so no product-by-month grid is ever built.
 """
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopstream.operators.reports import units_by_product_month
+from shopstream.operators.reports import refill_by_month, units_by_product_month
 from shopstream.operators.stock import DEFAULT_THRESHOLD
 
 DEFAULT_WINDOW = 6
@@ -22,41 +24,80 @@ def month_index(year: F.Column, month: F.Column) -> F.Column:
     return year * 12 + (month - 1)
 
 
+def replayed_forecasts(fact: DataFrame, first: int, last: int, window: int = DEFAULT_WINDOW) -> DataFrame:
+    """Each month from ``first`` to ``last`` (as ``month_index``) as it was forecast, beside what then sold.
+
+    One row per month and product sold in any earlier month: ``Product, Year, Month, Forecast_Units``, made from earlier
+    months only; ``Actual_Units`` and ``Last_Month_Units``, 0 if none; ``Recent_Units``, of the window; and
+    ``Cumulative_Units``, of all earlier months. Sales are summed per product and month before they meet the
+    months they count for.
+    """
+    monthly = units_by_product_month(fact).withColumn("_m", month_index(F.col("Year"), F.col("Month"))).where(F.col("_m") <= last)
+    months = F.sequence(F.greatest(F.lit(first), F.col("_m")), F.lit(last))
+    ago = F.col("_target") - F.col("_m")
+    x, y = (window - ago).cast("double"), F.col("Units_Sold").cast("double")
+    units = lambda rows: F.coalesce(F.sum(F.when(rows, F.col("Units_Sold"))), F.lit(0)).cast("bigint")
+    recent = ago.between(1, window)
+    w = float(window)
+    sum_x = w * (w - 1) / 2
+    spread = w * (w - 1) * w * (2 * w - 1) / 6 - sum_x * sum_x
+    slope = (F.lit(w) * F.col("_sxy") - F.lit(sum_x) * F.col("Recent_Units")) / F.lit(spread) if spread else F.lit(0.0)
+    intercept = (F.col("Recent_Units") - slope * F.lit(sum_x)) / F.lit(w)
+    return (
+        monthly.withColumn("_target", F.explode(months))
+        .groupBy("Product", "_target")
+        .agg(
+            units(ago == 0).alias("Actual_Units"),
+            units(ago == 1).alias("Last_Month_Units"),
+            units(recent).alias("Recent_Units"),
+            units(ago > 0).alias("Cumulative_Units"),
+            F.coalesce(F.sum(F.when(recent, x * y)), F.lit(0.0)).alias("_sxy"),
+            F.max(ago).alias("_since"),
+        )
+        .where("_since > 0")
+        .select(
+            "Product",
+            F.expr("int(_target div 12)").alias("Year"),
+            (F.col("_target") % 12 + 1).cast("int").alias("Month"),
+            F.greatest(intercept + slope * F.lit(w), F.lit(0.0)).alias("Forecast_Units"),
+            "Actual_Units",
+            "Last_Month_Units",
+            "Recent_Units",
+            "Cumulative_Units",
+        )
+    )
+
+
 def forecast_units(fact: DataFrame, window: int = DEFAULT_WINDOW) -> DataFrame:
     """``Product, Year, Month, Forecast_Units, Recent_Units`` for the month after the data ends.
 
     Only products with a sale within the window get a forecast.
     """
-    monthly = units_by_product_month(fact).withColumn("_m", month_index(F.col("Year"), F.col("Month")))
-    last = monthly.agg(F.max("_m")).first()[0]
-    if last is None:
-        return fact.sparkSession.createDataFrame(
-            [], "Product string, Year int, Month int, Forecast_Units double, Recent_Units bigint"
-        )
-    first = last - window + 1
-    w = float(window)
-    sum_x = w * (w - 1) / 2
-    sum_xx = (w - 1) * w * (2 * w - 1) / 6
-    x = (F.col("_m") - F.lit(first)).cast("double")
-    y = F.col("Units_Sold").cast("double")
-    sums = (
-        monthly.where(F.col("_m") >= first)
-        .groupBy("Product")
-        .agg(F.sum(y).alias("sy"), F.sum(x * y).alias("sxy"), F.sum("Units_Sold").alias("Recent_Units"))
+    last = fact.agg(F.max(month_index(F.col("Year"), F.col("Month")))).first()[0]
+    target = 0 if last is None else last + 1
+    return (
+        replayed_forecasts(fact, target, target, window)
+        .where("Recent_Units > 0")
+        .select("Product", "Year", "Month", "Forecast_Units", "Recent_Units")
     )
-    denominator = w * sum_xx - sum_x * sum_x
-    if denominator == 0:
-        slope = F.lit(0.0)
-    else:
-        slope = (F.lit(w) * F.col("sxy") - F.lit(sum_x) * F.col("sy")) / F.lit(denominator)
-    intercept = (F.col("sy") - slope * F.lit(sum_x)) / F.lit(w)
-    target = last + 1
-    return sums.select(
-        "Product",
-        F.lit(target // 12).cast("int").alias("Year"),
-        F.lit(target % 12 + 1).cast("int").alias("Month"),
-        F.greatest(intercept + slope * F.lit(w), F.lit(0.0)).alias("Forecast_Units"),
-        F.col("Recent_Units").cast("bigint").alias("Recent_Units"),
+
+
+def refill_with_next_month(
+    fact: DataFrame, stock: DataFrame, year: int, month: int, n: int = 5, threshold: float = DEFAULT_THRESHOLD
+) -> DataFrame:
+    """``refill_by_month`` up to the month before the given one, and every stocked product's forecast for that month.
+
+    ``fact`` must end before the month. A product is flagged for it when all units sold so far and the forecast
+    reach ``threshold`` of its level.
+    """
+    past = refill_by_month(fact, stock, n, threshold).withColumn("Forecast_Units", F.lit(None).cast("double"))
+    target = year * 12 + month - 1
+    left = F.lit(Decimal(str(threshold))) * F.col("Stock_Quantity").cast("decimal(20,0)") - F.col("Cumulative_Units").cast("decimal(20,0)")
+    ahead = replayed_forecasts(fact, target, target).join(stock, "Product").select(
+        "Year", "Month", "Product", "Cumulative_Units", "Forecast_Units", (F.col("Forecast_Units") >= left.cast("double")).alias("Needs_Refill")
+    )
+    return past.unionByName(ahead, allowMissingColumns=True).select(
+        "Year", "Month", "Product", "Units_Sold", "Rank", "Cumulative_Units", "Forecast_Units", "Needs_Refill"
     )
 
 

@@ -8,10 +8,13 @@ best sellers, and the join sees one row per product on each side.
 
 from __future__ import annotations
 
+import unicodedata
 from decimal import Decimal
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 DEFAULT_THRESHOLD = 0.9
 
@@ -131,3 +134,21 @@ def low_stock(position: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> Data
     return stock_remaining(position).where(
         reaches_threshold("Total_Quantity_Sold", "Stock_Quantity", threshold)
     )
+
+
+@F.pandas_udf(StringType())
+def plain_name(names: pd.Series) -> pd.Series:
+    """A product name without outer spaces, letter case and the difference between composed and decomposed accents."""
+    split = lambda text: unicodedata.normalize("NFD", text)
+    return names.map(lambda name: split(split(name.strip()).casefold()), na_action="ignore")
+
+
+def unstocked_products(units: DataFrame, stock: DataFrame) -> DataFrame:
+    """Sold products without a stock level: ``Product, Units_Sold, Likely_Product``.
+
+    The likely product is the stocked one with the same ``plain_name``, the first by code point if there are
+    several. Both tables hold one row per product, so names are compared in Python once for each.
+    """
+    meant = stock.groupBy(plain_name("Product").alias("_plain")).agg(F.min("Product").alias("Likely_Product"))
+    missing = units.join(stock, "Product", "left_anti").withColumn("_plain", plain_name("Product"))
+    return missing.join(meant, "_plain", "left").select("Product", F.col("Total_Quantity_Sold").alias("Units_Sold"), "Likely_Product")

@@ -10,7 +10,7 @@ writes to its own folder under the shared ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +21,7 @@ from shopstream.operators import baskets, forecast, reports
 from shopstream.operators import stock as stock_ops
 from shopstream.operators.sales import to_fact
 from shopstream.plans.backfill import backfill_history, history_units
-from shopstream.plans.inputs import history_fact, history_sales, period, stock
+from shopstream.plans.inputs import complete_history, history_fact, history_sales, period, stock
 from shopstream.session import materialize, parallelism, run_folder, use_wall_clock
 from shopstream.sinks.serving import (
     ParquetStore,
@@ -32,6 +32,7 @@ from shopstream.sinks.serving import (
 from shopstream.sources.messages import read_message_stream, table_message_source
 from shopstream.sources.tables import read_sale_messages
 from shopstream.streaming import ingest as streams
+from shopstream.streaming.exports import read_export_stream, stream_export_rejects
 
 
 def _catch_up(store: ParquetStore, spark: SparkSession) -> streams.StreamSettings:
@@ -246,25 +247,66 @@ def products_bought_together(spark: SparkSession, tables: str) -> DataFrame:
     return baskets.pairs(history_sales(spark, tables).unionByName(feed_sales(spark, tables)))
 
 
-def product_demand_forecast(spark: SparkSession, tables: str, window: int = forecast.DEFAULT_WINDOW) -> DataFrame:
+def _monthly_fact(spark: SparkSession, tables: str, last: date | None) -> DataFrame:
+    """Units of history and feed per product and month, up to a day; kept once for jobs that read them in several passes."""
+    return materialize(
+        archived_fact(spark, tables, last=last).where("Date is not null").groupBy("Product", "Year", "Month")
+        .agg(F.sum("Quantity_Sold").alias("Quantity_Sold"), F.max("Date").alias("Date"))
+    )
+
+
+def refill_ahead_by_month(
+    spark: SparkSession, tables: str, month: str = "2025-01", n: int = 5, threshold: float = stock_ops.DEFAULT_THRESHOLD
+) -> DataFrame:
+    """Refill advice for every month before ``month``, and from a forecast for that month itself."""
+    first, _ = period(month)
+    fact = _monthly_fact(spark, tables, first - timedelta(days=1))
+    return forecast.refill_with_next_month(fact, stock(spark, tables), first.year, first.month, n, threshold)
+
+
+def forecast_accuracy(spark: SparkSession, tables: str, first: str = "2024-07", last: str = "2024-12") -> DataFrame:
+    """The demand forecast of each month from ``first`` to ``last``, beside what then sold and what the month before had sold."""
+    (start, _), (final, end) = period(first), period(last)
+    replayed = forecast.replayed_forecasts(
+        archived_fact(spark, tables, last=end), start.year * 12 + start.month - 1, final.year * 12 + final.month - 1
+    )
+    return replayed.select("Year", "Month", "Product", "Actual_Units", "Last_Month_Units", "Forecast_Units")
+
+
+def unstocked_sales(spark: SparkSession, tables: str) -> DataFrame:
+    """Products sold in history or feed that the stock table does not know, with the stocked name probably meant."""
+    sales = complete_history(spark, tables).unionByName(feed_sales(spark, tables))
+    return stock_ops.unstocked_products(stock_ops.units_by_product(sales), stock(spark, tables))
+
+
+def export_rejects_of_folder(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Quarantine the invalid lines of the export files in ``folder``, file by file; a second run on ``root`` reads only new files."""
+    settings = _settings(spark, "export_rejects_of_folder", root)
+    _run(spark, [stream_export_rejects(read_export_stream(spark, folder), settings)])
+    return spark.read.schema(schemas.EXPORT_REJECTS).parquet(settings.store.path("export_rejects"))
+
+
+def product_demand_forecast(
+    spark: SparkSession, tables: str, window: int = forecast.DEFAULT_WINDOW, last: date | None = None
+) -> DataFrame:
     """Next month's units per product from history and feed, with refill-ahead flags.
 
-    Several passes read the sales, so they are summed per product and month and kept once.
+    Sales after ``last`` are ignored: give today's date, so that a sale with a mistyped date does not move the forecast.
     """
-    fact = materialize(
-        archived_fact(spark, tables).where("Date is not null").groupBy("Product", "Year", "Month")
-        .agg(F.sum("Quantity_Sold").alias("Quantity_Sold"), F.max("Date").alias("Date"))
-    )
+    fact = _monthly_fact(spark, tables, last)
     predicted = forecast.forecast_units(fact, window)
     units = stock_ops.units_by_product(fact)
     position = stock_ops.positions_from_units(units, stock(spark, tables))
     return forecast.refill_ahead(predicted, position)
 
 
-def stock_cover_days(spark: SparkSession, tables: str, days: int = forecast.DEFAULT_COVER_DAYS) -> DataFrame:
+def stock_cover_days(
+    spark: SparkSession, tables: str, days: int = forecast.DEFAULT_COVER_DAYS, last: date | None = None
+) -> DataFrame:
     """Days of stock left per stocked product at the last four weeks' selling rate.
 
-    Two passes read the sales, so they are summed per product and day and kept once.
+    Two passes read the sales, so they are summed per product and day and kept once. Sales after ``last`` are ignored: give
+    today's date, so that a sale with a mistyped date does not move the four weeks.
     """
-    fact = materialize(archived_fact(spark, tables).groupBy("Product", "Date").agg(F.sum("Quantity_Sold").alias("Quantity_Sold")))
+    fact = materialize(archived_fact(spark, tables, last=last).groupBy("Product", "Date").agg(F.sum("Quantity_Sold").alias("Quantity_Sold")))
     return forecast.stock_cover(fact, stock(spark, tables), days)

@@ -29,7 +29,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shopstream import schemas
 from shopstream.functions.messages import message_rejects, parse_sale_messages, valid_sales
@@ -190,6 +190,11 @@ def stream_snapshot(
         .option("checkpointLocation", settings.store.checkpoint(name))
         .trigger(**settings.trigger_args())
     )
+    return start_stateful(writer, settings, aggregate.sparkSession)
+
+
+def start_stateful(writer: DataStreamWriter, settings: StreamSettings, spark: SparkSession) -> StreamingQuery:
+    """Start a query with the state partitions and state store of ``settings``."""
     # A streaming query copies the session settings when it starts, and a
     # stateful query keeps its partitioning and state store for the life of
     # its checkpoint; set them for this start only.
@@ -198,7 +203,6 @@ def stream_snapshot(
         confs["spark.sql.shuffle.partitions"] = str(settings.state_partitions)
     if settings.rocksdb_state:
         confs["spark.sql.streaming.stateStore.providerClass"] = ROCKSDB_PROVIDER
-    spark = aggregate.sparkSession
     previous = {key: spark.conf.get(key, None) for key in confs}
     for key, value in confs.items():
         spark.conf.set(key, value)
