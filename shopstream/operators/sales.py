@@ -49,8 +49,3 @@ def dated_lines(sales: DataFrame) -> DataFrame:
 def to_fact(sales: DataFrame) -> DataFrame:
     """Sale lines as serving-table rows: calendar parts in, sale time out."""
     return add_date_parts(sales).select(*FACT.fieldNames())
-
-
-def product_quantities(sales: DataFrame) -> DataFrame:
-    """The two columns that stock totals need."""
-    return sales.select("Product", "Quantity_Sold")

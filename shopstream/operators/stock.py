@@ -31,15 +31,6 @@ def stock_table(levels: DataFrame, product: str = "product", level: str = "stock
     )
 
 
-def attach_stock(sales: DataFrame, stock: DataFrame) -> DataFrame:
-    """Sale lines with their product's stock level; unstocked and null products drop out.
-
-    Works on a stream as a stream-static join. Prefer ``stock_position``,
-    which sums units before joining.
-    """
-    return sales.join(stock, "Product", "inner")
-
-
 def units_by_product(sales: DataFrame) -> DataFrame:
     """Units sold per product."""
     return (
