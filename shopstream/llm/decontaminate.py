@@ -1,7 +1,7 @@
 """Find benchmark items inside documents.
 
-A document is searched with windows as long as each benchmark item. Windows
-and items are compared in three steps, each cheaper than the next: enough
+A document is searched with windows as long as each benchmark item, or as a
+whole where it is shorter than the item. Windows and items are compared in three steps, each cheaper than the next: enough
 shingles that occur in the benchmark at all, a SimHash within ``radius`` bits,
 and last the exact similarity of the shingles weighted by how often they occur.
 
@@ -117,14 +117,13 @@ def matches(hashes: np.ndarray, hit: np.ndarray, index: BenchmarkIndex, radius:
     hashes, hits = hashes[begin:end], np.concatenate([[0], np.cumsum(hit[begin:end])])
     running = _running_bits(hashes)
     for n in np.unique(index.lengths):
-        # Two sets of n shingles with similarity s share 2ns / (1 + s) of them.
-        least = math.ceil(2 * n * similarity / (1 + similarity) - 1e-9)
-        if len(hashes) < n:
-            continue
-        starts = np.flatnonzero(hits[n:] - hits[:-n] >= least)
+        size = min(n, len(hashes))
+        # Sets of n and m shingles with similarity s share (n + m)s / (1 + s) of them.
+        least = math.ceil((n + size) * similarity / (1 + similarity) - 1e-9)
+        starts = np.flatnonzero(hits[size:] - hits[:-size] >= least)
         if not len(starts):
             continue
-        prints = _simhashes(running, starts, n)
+        prints = _simhashes(running, starts, size)
         blocks = prints.view(np.uint16).reshape(-1, _BLOCKS)
         near = index.near[0][blocks[:, 0]]
         for i in range(1, _BLOCKS):
@@ -134,9 +133,9 @@ def matches(hashes: np.ndarray, hit: np.ndarray, index: BenchmarkIndex, radius:
         for w, i in zip(window[close].tolist(), item[close].tolist()):
             if found.get(i, (0,))[0] == 1:
                 continue
-            own, s = Counter(hashes[starts[w] : starts[w] + n].tolist()), index.shingles[i]
+            own, s = Counter(hashes[starts[w] : starts[w] + size].tolist()), index.shingles[i]
             shared = (own & s).total()
-            value = shared / (2 * n - shared)
+            value = shared / (n + size - shared)
             if value >= similarity and value > found.get(i, (0,))[0]:
                 found[i] = value, int(begin + starts[w])
     return found

@@ -196,6 +196,15 @@ def test_benchmark_items_match_a_plain_search(spark):
     assert next(r for r in got if r["doc_id"] == 2)["similarity"] == pytest.approx(54 / 58)
 
 
+def test_documents_shorter_than_a_benchmark_item(spark):
+    draw = random.Random(11)
+    item = prose(draw, 60).split()
+    docs = [" ".join(item[:-1]), " ".join(item[3:]), " ".join(item[:40]), " ".join(item[:30] + ["other"] + item[31:59])]
+    bench = spark.createDataFrame([(0, " ".join(item)), (1, prose(draw, 30))], "item_id bigint, text string")
+    got = {(r["doc_id"], r["item_id"]): r["similarity"] for r in decontaminate.find_benchmark_items(spark.createDataFrame(rows(docs), DOCS), bench).collect()}
+    assert got == {(0, 0): pytest.approx(55 / 56), (1, 0): pytest.approx(53 / 56), (3, 0): pytest.approx(50 / 61)}
+
+
 def test_quality_follows_text_and_site(spark):
     draw = random.Random(9)
     docs, labels = [], []
