@@ -15,8 +15,8 @@ from shopstream.llm.storage import stored
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Drop documents of which no known language explains at least half."""
-    unclear = language.predict(docs, language.train(docs)).where((F.col("lang_pred") == language.UNKNOWN) | (F.col("score") < 0.5))
+    """Drop documents without a known language; those in several known ones stay, however even their shares."""
+    unclear = language.predict(docs, language.train(docs)).where(F.col("lang_pred") == language.UNKNOWN)
     unclear = unclear.select(F.col("doc_id").alias("_unclear")).distinct()
     return docs.join(unclear, docs["doc_id"] == F.col("_unclear"), "left_anti")
 

@@ -259,6 +259,18 @@ def test_empty_tables_write_no_files(spark, tmp_path):
     assert warc.read_archives(warc.normalise_archives(crawled, str(tmp_path))).collect() == []
 
 
+def test_documents_in_several_known_languages_stay(spark):
+    import corpus_pipeline
+
+    draw = random.Random(12)
+    alphabets = {"xx": "abcdeo", "yy": "fghijou", "zz": "klmnpqa"}
+    docs = [(i, prose(draw, 40, alphabets[lang]), lang, "s", "x", "x") for i in range(150) for lang in [draw.choice(list(alphabets))]]
+    mixed = " ".join(prose(draw, n, letters) for n, letters in zip((40, 30, 30), alphabets.values()))
+    docs += [(150, mixed, None, "s", "x", "x"), (151, "12 345", None, "s", "x", "x"), (152, None, None, "s", "x", "x")]
+    kept = corpus_pipeline.known_language(spark, spark.createDataFrame(docs, DOCS), "")
+    assert {r["doc_id"] for r in kept.collect()} == set(range(151))
+
+
 def test_pipeline(spark, data_root):
     import corpus_pipeline
 
