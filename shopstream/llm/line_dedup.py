@@ -1,6 +1,7 @@
 """Remove passages that repeat across documents, line by line.
 
-Every three consecutive lines form a window. A window that occurs more than
+Every three consecutive lines form a window; blank lines between them do not
+count. A window that occurs more than
 once in the whole table stays at its first place; the lines that its later
 occurrences cover are merged and removed, so a longer passage goes as a whole.
 """
@@ -12,30 +13,27 @@ from pyspark.sql import functions as F
 
 
 def _windows(docs: DataFrame, lines: int) -> DataFrame:
-    """``doc_id, line`` (of the window's first line, from 1) and ``key``, a hash of its lines in 96 bits."""
-    hashed = docs.select("doc_id", F.transform(F.split("text", "\n"), lambda x: F.xxhash64(F.trim(x))).alias("lines")).where(F.size("lines") >= lines)
-    blank = F.xxhash64(F.lit(""))
+    """``doc_id``, the numbers of the window's first and last line, from 1, and ``key``, a hash of its filled lines in 96 bits."""
+    numbered = F.transform(F.split("text", "\n"), lambda x, i: F.struct((i + 1).alias("line"), F.xxhash64(F.trim(x)).alias("hash")))
+    filled = docs.select("doc_id", F.filter(numbered, lambda x: x["hash"] != F.xxhash64(F.lit(""))).alias("lines"))
 
-    def window(i: F.Column) -> F.Column:
-        part = [F.get("lines", i + (n - 1)) for n in range(lines)]
-        filled = part[0] != blank
-        for x in part[1:]:
-            filled = filled | (x != blank)
-        return F.when(filled, F.struct(i.alias("line"), F.struct(F.xxhash64(*part).alias("a"), F.hash(*part).alias("b")).alias("key")))
+    def window(first: F.Column, i: F.Column) -> F.Column:
+        part = [first, *(F.get("lines", i + n) for n in range(1, lines))]
+        hashes = [x["hash"] for x in part]
+        return F.struct(first["line"].alias("line"), part[-1]["line"].alias("last"), F.struct(F.xxhash64(*hashes).alias("a"), F.hash(*hashes).alias("b")).alias("key"))
 
-    starts = F.sequence(F.lit(1), F.size("lines") - (lines - 1))
-    return hashed.select("doc_id", F.explode(F.transform(starts, window)).alias("w")).where("w is not null").select("doc_id", "w.line", "w.key")
+    return filled.select("doc_id", F.explode(F.transform("lines", window)).alias("w")).select("doc_id", "w.*").where("last is not null")
 
 
 def repeated_lines(docs: DataFrame, lines: int = 3) -> DataFrame:
     """Lines that later occurrences of repeated windows cover: ``doc_id`` and ``covered``, their numbers from 1."""
     windows = _windows(docs, lines)
-    first = windows.groupBy("key").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("n")).where("n > 1").select("key", "first")
-    place = F.struct("doc_id", "line")
+    first = windows.groupBy("key").agg(F.min(F.struct("doc_id", "line", "last")).alias("first"), F.count("*").alias("n")).where("n > 1").select("key", "first")
+    place = F.struct("doc_id", "line", "last")
     later = windows.join(first, "key").where(place != F.col("first"))
-    covered = later.select("doc_id", "first", F.explode(F.sequence(F.col("line"), F.col("line") + (lines - 1))).alias("line"))
+    covered = later.select("doc_id", "first", F.explode(F.sequence("line", "last")).alias("line"))
     # An occurrence may overlap the first one, as in a line repeated many times; the first one stays whole.
-    covered = covered.where((F.col("doc_id") != F.col("first.doc_id")) | (F.col("line") > F.col("first.line") + (lines - 1)))
+    covered = covered.where((F.col("doc_id") != F.col("first.doc_id")) | (F.col("line") > F.col("first.last")))
     return covered.groupBy("doc_id").agg(F.collect_set("line").alias("covered"))
 
 
@@ -43,8 +41,8 @@ def without_repeated_lines(docs: DataFrame, lines: int = 3) -> DataFrame:
     """Remove repeated passages of at least ``lines`` lines; first means the smallest ``doc_id``, then the first line.
 
     ``docs`` needs ``doc_id, text``. All rows come back with all their columns, ``text`` without the removed lines (empty if all
-    are removed), and with ``lines_removed``. Lines are compared without the spaces around them, and windows of blank lines alone do not
-    count. Null texts and texts of fewer lines stay as they are, as do rows without a ``doc_id``. Rows that share a
+    are removed), and with ``lines_removed``. Lines are compared without the spaces around them. Blank lines do not count, but go with
+    a passage that they are part of. Null texts and texts of fewer lines stay as they are, as do rows without a ``doc_id``. Rows that share a
     ``doc_id`` count as one document.
     """
     covered = repeated_lines(docs.where("doc_id is not null").select("doc_id", "text"), lines).withColumnsRenamed({"doc_id": "_repeats", "covered": "_covered"})

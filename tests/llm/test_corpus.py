@@ -147,6 +147,15 @@ def test_repeated_lines_match_a_plain_search(spark):
     assert got[1]["lines_removed"] == 4 and got[0]["lines_removed"] == 0
 
 
+def test_a_heading_between_blank_lines_is_no_passage(spark):
+    draw = random.Random(14)
+    own = [[prose(draw, 9) for _ in range(4)] for _ in range(2)]
+    docs = [f"{a}\n\nHeading\n\n{b}\n\n{c}\n{d}" for a, b, c, d in own]
+    docs.append("\n\n".join(["start", *own[0][1:], "end"]))
+    got = {r["doc_id"]: r["text"] for r in line_dedup.without_repeated_lines(spark.createDataFrame(rows(docs), DOCS)).collect()}
+    assert got == {0: docs[0], 1: docs[1], 2: "start\n\n\nend"}
+
+
 def test_token_files_hold_every_token(spark, tmp_path):
     from tokenizers import Tokenizer
 
