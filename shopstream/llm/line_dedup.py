@@ -1,9 +1,10 @@
-"""Remove passages that repeat across documents, line by line.
+"""Remove passages that repeat across documents, sentence by sentence.
 
-Every three consecutive lines form a window; blank lines between them do not
-count. A window that occurs more than
-once in the whole table stays at its first place; the lines that its later
-occurrences cover are merged and removed, so a longer passage goes as a whole.
+Texts are cut at line ends and sentence ends. Every three consecutive pieces
+form a window, or fewer if they hold 50 words; blank pieces between them do not
+count. A window that occurs more than once in the whole table stays at its first
+place; the pieces that its later occurrences cover are merged and removed, so a
+longer passage goes as a whole.
 """
 
 from __future__ import annotations
@@ -11,48 +12,74 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: After a line break, after the spaces behind a sentence, and after full-width marks, which no space follows.
+_CUTS = r"""(?<=\n)|(?<=[ \t])(?=\S)(?<=[.!?\u2026]["'\u201d\u2019\u00bb)]?[ \t]{1,4})|(?<=[\u3002\uff01\uff1f])(?=[^\n])"""
 
-def _windows(docs: DataFrame, lines: int) -> DataFrame:
-    """``doc_id``, the numbers of the window's first and last line, from 1, and ``key``, a hash of its filled lines in 96 bits."""
-    numbered = F.transform(F.split("text", "\n"), lambda x, i: F.struct((i + 1).alias("line"), F.xxhash64(F.trim(x)).alias("hash")))
-    filled = docs.select("doc_id", F.filter(numbered, lambda x: x["hash"] != F.xxhash64(F.lit(""))).alias("lines"))
+
+def _pieces() -> F.Column:
+    """The sentences of ``text``, each with the spaces or the line break behind it; together they are the text."""
+    return F.split("text", _CUTS)
+
+
+def _windows(docs: DataFrame, pieces: int, words: int) -> DataFrame:
+    """``doc_id``, the numbers of the window's first and last piece, from 1, and ``key``, a hash of its filled pieces in 96 bits."""
+    bare = F.transform(_pieces(), lambda x: F.trim(F.rtrim(x, F.lit("\n"))))
+    numbered = F.transform(bare, lambda x, i: F.struct((i + 1).alias("piece"), F.xxhash64(x).alias("hash"), F.size(F.split(x, r"\s+")).alias("words")))
+    filled = docs.select("doc_id", F.filter(numbered, lambda x: x["hash"] != F.xxhash64(F.lit(""))).alias("pieces"))
 
     def window(first: F.Column, i: F.Column) -> F.Column:
-        part = [first, *(F.get("lines", i + n) for n in range(1, lines))]
-        hashes = [x["hash"] for x in part]
-        return F.struct(first["line"].alias("line"), part[-1]["line"].alias("last"), F.struct(F.xxhash64(*hashes).alias("a"), F.hash(*hashes).alias("b")).alias("key"))
+        last, hashes, length = first["piece"], [first["hash"]], first["words"]
+        for n in range(1, pieces):
+            more = F.get("pieces", i + n)
+            last = F.when(length >= words, last).otherwise(more["piece"])
+            hashes.append(F.when(length < words, more["hash"]))
+            length = length + F.coalesce(more["words"], F.lit(0))
+        return F.struct(first["piece"].alias("piece"), last.alias("last"), F.struct(F.xxhash64(*hashes).alias("a"), F.hash(*hashes).alias("b")).alias("key"))
 
-    return filled.select("doc_id", F.explode(F.transform("lines", window)).alias("w")).select("doc_id", "w.*").where("last is not null")
+    return filled.select("doc_id", F.explode(F.transform("pieces", window)).alias("w")).select("doc_id", "w.*").where("last is not null")
 
 
-def repeated_lines(docs: DataFrame, lines: int = 3) -> DataFrame:
-    """Lines that later occurrences of repeated windows cover: ``doc_id`` and ``covered``, their numbers from 1."""
-    windows = _windows(docs, lines)
-    first = windows.groupBy("key").agg(F.min(F.struct("doc_id", "line", "last")).alias("first"), F.count("*").alias("n")).where("n > 1").select("key", "first")
-    place = F.struct("doc_id", "line", "last")
+def repeated_pieces(docs: DataFrame, pieces: int = 3, words: int = 50) -> DataFrame:
+    """Pieces that later occurrences of repeated windows cover: ``doc_id`` and ``covered``, their numbers from 1."""
+    windows = _windows(docs, pieces, words)
+    place = F.struct("doc_id", "piece", "last")
+    first = windows.groupBy("key").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").select("key", "first")
     later = windows.join(first, "key").where(place != F.col("first"))
-    covered = later.select("doc_id", "first", F.explode(F.sequence("line", "last")).alias("line"))
+    covered = later.select("doc_id", "first", F.explode(F.sequence("piece", "last")).alias("piece"))
     # An occurrence may overlap the first one, as in a line repeated many times; the first one stays whole.
-    covered = covered.where((F.col("doc_id") != F.col("first.doc_id")) | (F.col("line") > F.col("first.last")))
-    return covered.groupBy("doc_id").agg(F.collect_set("line").alias("covered"))
+    covered = covered.where((F.col("doc_id") != F.col("first.doc_id")) | (F.col("piece") > F.col("first.last")))
+    return covered.groupBy("doc_id").agg(F.collect_set("piece").alias("covered"))
+
+
+def _shown(i: F.Column, at: F.Column) -> F.Column:
+    """Piece ``i`` with what parts it from the next kept one: what stood on different lines stays on different lines."""
+    part, following = F.get("_parts", i - 1), F.get("_kept", at + 1)
+    line_end = F.lit("\n")
+    bare = F.when(part.endswith(line_end), part.substr(F.lit(1), F.length(part) - 1)).otherwise(F.rtrim(part))
+    line_between = F.exists(F.slice("_parts", i, following - i), lambda x: x.endswith(line_end))
+    return (
+        F.when((following == i + 1) | (i == F.size("_parts")), part)
+        .when(following.isNull(), bare)
+        .when(line_between, F.concat(bare, line_end))
+        .otherwise(part)
+    )
 
 
-def without_repeated_lines(docs: DataFrame, lines: int = 3) -> DataFrame:
-    """Remove repeated passages of at least ``lines`` lines; first means the smallest ``doc_id``, then the first line.
+def without_repeated_lines(docs: DataFrame, pieces: int = 3, words: int = 50) -> DataFrame:
+    """Remove repeated passages of at least ``pieces`` lines or sentences, or of fewer that hold ``words`` words.
 
-    ``docs`` needs ``doc_id, text``. All rows come back with all their columns, ``text`` without the removed lines (empty if all
-    are removed), and with ``lines_removed``. Lines are compared without the spaces around them. Blank lines do not count, but go with
-    a passage that they are part of. Null texts and texts of fewer lines stay as they are, as do rows without a ``doc_id``. Rows that share a
+    First means the smallest ``doc_id``, then the first place. ``docs`` needs ``doc_id, text``. All rows come back with all their
+    columns, ``text`` without the removed pieces (empty if all are removed), and with ``lines_removed``, which counts each sentence
+    of a line. Pieces are compared without the spaces around them. Blank lines do not count, but go with a passage that they
+    are part of. Null texts and shorter texts stay as they are, as do rows without a ``doc_id``. Rows that share a
     ``doc_id`` count as one document.
     """
-    covered = repeated_lines(docs.where("doc_id is not null").select("doc_id", "text"), lines).withColumnsRenamed({"doc_id": "_repeats", "covered": "_covered"})
+    covered = repeated_pieces(docs.where("doc_id is not null").select("doc_id", "text"), pieces, words).withColumnsRenamed({"doc_id": "_repeats", "covered": "_covered"})
     joined = docs.drop("lines_removed").join(covered, docs["doc_id"] == F.col("_repeats"), "left")
-    parts = F.split("text", "\n")
-    kept = F.array_except(F.sequence(F.lit(1), F.size(parts)), F.col("_covered"))
-    text = F.array_join(F.transform(kept, lambda i: F.get(parts, i - 1)), "\n")
-    removed = F.coalesce(F.size(F.array_distinct("_covered")), F.lit(0))
+    cut = joined.withColumn("_parts", F.when(F.col("_covered").isNotNull(), _pieces()))
+    cut = cut.withColumn("_kept", F.array_except(F.sequence(F.lit(1), F.size("_parts")), "_covered"))
     return (
-        joined.withColumn("lines_removed", F.when(F.col("_covered").isNull(), 0).otherwise(removed))
-        .withColumn("text", F.when(F.col("_covered").isNull(), F.col("text")).otherwise(text))
-        .drop("_repeats", "_covered")
+        cut.withColumn("lines_removed", F.when(F.col("_covered").isNull(), 0).otherwise(F.size("_covered")))
+        .withColumn("text", F.when(F.col("_covered").isNull(), F.col("text")).otherwise(F.array_join(F.transform("_kept", _shown), "")))
+        .drop("_repeats", "_covered", "_parts", "_kept")
     )

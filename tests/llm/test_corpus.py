@@ -156,6 +156,15 @@ def test_a_heading_between_blank_lines_is_no_passage(spark):
     assert got == {0: docs[0], 1: docs[1], 2: "start\n\n\nend"}
 
 
+def test_passages_repeat_inside_long_lines(spark):
+    draw = random.Random(15)
+    a, b, c, d, e = (prose(draw, 15) + "." for _ in range(5))
+    long = prose(draw, 60)
+    docs = [f"{a} {b}  {c} {d}\n{e}", f"Own start. {a} {b}  {c} {d} Own end.\nlast", f"{a} {b}  {c} {d}\n{e}", f"{b}  {c} {d}\n{e}\nX. Y.", long, long, f"One. {long}\nTwo.", f"{a} {b}"]
+    got = {r["doc_id"]: r["text"] for r in line_dedup.without_repeated_lines(spark.createDataFrame(rows(docs), DOCS)).collect()}
+    assert got == {0: docs[0], 1: "Own start. Own end.\nlast", 2: "", 3: "X. Y.", 4: long, 5: "", 6: "One.\nTwo.", 7: docs[7]}
+
+
 def test_token_files_hold_every_token(spark, tmp_path):
     from tokenizers import Tokenizer
 
