@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Vectors compared in one task at once; a key range that holds more is dealt over several tasks.
+#: Vectors, and queries, compared in one task at once; a key range that holds or is asked by more is dealt over several tasks.
 GROUP_ROWS = 8192
 #: A key range holds so many vectors at least: among few, the nearest ones are hardly nearer than the rest.
 RANGE_ROWS = 400
@@ -88,6 +88,16 @@ def fit_curves(sample: np.ndarray, longest: float, curves: int, ranges: int, see
     return Curves(longest, directions, limits, np.array(cuts, np.uint64))
 
 
+def _spread(ids: np.ndarray) -> np.ndarray:
+    """Numbers to deal rows by, even where the ids themselves have a common step."""
+    return (ids.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)).astype(np.int64)
+
+
+def _each(times: np.ndarray) -> np.ndarray:
+    """0, 1, ... up to each of ``times``, one after the other."""
+    return np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+
+
 def _matrix(column: pa.Array, kind: np.dtype) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), kind).reshape(len(column), -1)
 
@@ -153,43 +163,48 @@ def nearest(vectors: DataFrame, queries: str, k: int = 20, curves: int = 24, mos
         return batch.column(1).flatten().to_numpy().reshape(batch.num_rows, -1)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        count = np.zeros((curves, ranges), np.int64)
+        count = np.zeros((2, curves, ranges), np.int64)
         for batch in batches:
             if batch.num_rows:
+                vector, asked = unpacked(batch), batch.column(2).to_numpy(zero_copy_only=False).astype(bool)
                 for curve in range(curves):
-                    count[curve] += np.bincount(index.value.range_of(curve, unpacked(batch), False), minlength=ranges)
-        curve, part = np.nonzero(count)
-        yield pa.RecordBatch.from_arrays([pa.array(curve), pa.array(part), pa.array(count[curve, part])], ["curve", "part", "n"])
-
-    load = np.zeros((curves, ranges), np.int64)
-    for row in usable.mapInArrow(counted, "curve bigint, part bigint, n bigint").groupBy("curve", "part").agg(F.sum("n").alias("n")).collect():
-        load[row["curve"], row["part"]] = row["n"]
-    tasks = np.maximum(1, -(-load // GROUP_ROWS))
+                    count[0, curve] += np.bincount(index.value.range_of(curve, vector, False), minlength=ranges)
+                    if asked.any():
+                        own = np.bincount(index.value.range_of(curve, vector[asked], True), minlength=ranges)
+                        count[1, curve] += own
+                        count[1, curve, 1:] += own[:-1]
+                        count[1, curve, :-1] += own[1:]
+        curve, part = np.nonzero(count.any(0))
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (curve, part, *count[:, curve, part])], ["curve", "part", "n", "queries"])
+
+    load = np.zeros((2, curves, ranges), np.int64)
+    counts = usable.mapInArrow(counted, "curve bigint, part bigint, n bigint, queries bigint").groupBy("curve", "part")
+    for row in counts.agg(F.sum("n").alias("n"), F.sum("queries").alias("queries")).collect():
+        load[:, row["curve"], row["part"]] = row["n"], row["queries"]
+    # Every block of a range's vectors meets every block of its queries in a task of its own.
+    vector_blocks, query_blocks = np.maximum(1, -(-load // GROUP_ROWS))
 
     def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for at in range(0, whole.num_rows, 1000):
                 batch = whole.slice(at, 1000)
                 vector, ids, asked = unpacked(batch), batch.column(0).to_numpy(), np.flatnonzero(batch.column(2).to_numpy(zero_copy_only=False))
-                rows, places = [], []
+                packed, spread = pa.array([x.tobytes() for x in vector.astype(kind, copy=False)], pa.binary()), _spread(ids)
                 for curve in range(curves):
                     part = index.value.range_of(curve, vector, False)
-                    rows.append(np.arange(len(ids)))
-                    places.append((np.full(len(ids), curve), part, ids % tasks[curve, part], np.zeros(len(ids), bool)))
-                    if not len(asked):
-                        continue
-                    own = index.value.range_of(curve, vector[asked], True)
+                    times = query_blocks[curve, part]
+                    places = [(np.repeat(np.arange(len(ids)), times), np.repeat(part, times), np.repeat(spread % vector_blocks[curve, part], times), _each(times), np.zeros(times.sum(), bool))]
+                    own = index.value.range_of(curve, vector[asked], True) if len(asked) else asked
                     for near in (own - 1, own, own + 1):
                         inside = (near >= 0) & (near < ranges)
                         query, near = asked[inside], near[inside]
-                        times = tasks[curve, near]
-                        first = np.repeat(np.cumsum(times) - times, times)
-                        rows.append(np.repeat(query, times))
-                        places.append((np.full(times.sum(), curve), np.repeat(near, times), np.arange(times.sum()) - first, np.ones(times.sum(), bool)))
-                row = np.concatenate(rows)
-                packed = pa.array([x.tobytes() for x in vector.astype(kind, copy=False)], pa.binary())
-                columns = [pa.array(np.concatenate(x)) for x in zip(*places)]
-                yield pa.RecordBatch.from_arrays([*columns, pa.array(ids[row]), packed.take(pa.array(row))], ["curve", "part", "task", "asked", "vec_id", "vector"])
+                        times = vector_blocks[curve, near]
+                        places.append((np.repeat(query, times), np.repeat(near, times), _each(times), np.repeat(spread[query] % query_blocks[curve, near], times), np.ones(times.sum(), bool)))
+                    row, *columns = (np.concatenate(x) for x in zip(*places))
+                    for first in range(0, len(row), 10_000):
+                        some = slice(first, first + 10_000)
+                        values = [np.full(len(row[some]), curve), *(x[some] for x in columns), ids[row[some]]]
+                        yield pa.RecordBatch.from_arrays([*map(pa.array, values), packed.take(pa.array(row[some]))], ["curve", "part", "vectors", "queries", "asked", "vec_id", "vector"])
 
     def compared(group: pa.Table) -> pa.Table:
         group = group.combine_chunks()
@@ -200,8 +215,8 @@ def nearest(vectors: DataFrame, queries: str, k: int = 20, curves: int = 24, mos
         query, other, score = best_pairs(vector[asked], ids[asked], vector[~asked], ids[~asked], k)
         return pa.table({"query_id": ids[asked][query], "vec_id": other, "score": score})
 
-    placed = usable.mapInArrow(dealt, "curve bigint, part bigint, task bigint, asked boolean, vec_id bigint, vector binary")
-    pairs = placed.groupBy("curve", "part", "task").applyInArrow(compared, "query_id bigint, vec_id bigint, score double")
+    placed = usable.mapInArrow(dealt, "curve bigint, part bigint, vectors bigint, queries bigint, asked boolean, vec_id bigint, vector binary")
+    pairs = placed.groupBy("curve", "part", "vectors", "queries").applyInArrow(compared, "query_id bigint, vec_id bigint, score double")
     best = pairs.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)

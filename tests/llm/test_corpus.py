@@ -105,6 +105,29 @@ def test_nearest_vectors_match_all_pairs(spark):
     assert found[120] == [100, 101, 102, 103, 104] or found[120][0] not in range(100, 400)
 
 
+def test_queries_of_a_crowded_range_are_dealt_in_blocks(monkeypatch, spark, tmp_path):
+    """No task compares far more than ``GROUP_ROWS`` vectors or queries, and together they still meet all pairs."""
+    monkeypatch.setattr(neighbours, "GROUP_ROWS", 64)
+    compare, sizes = neighbours.best_pairs, str(tmp_path)
+
+    def noted(queries, query_ids, others, other_ids, k):
+        with open(os.path.join(sizes, f"{os.getpid()}"), "a") as file:
+            file.write(f"{len(queries)} {len(others)}\n")
+        return compare(queries, query_ids, others, other_ids, k)
+
+    monkeypatch.setattr(neighbours, "best_pairs", noted)
+    draw = np.random.default_rng(13)
+    vectors = draw.normal(size=(700, 8)).astype(np.float32)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<float>")
+    got = neighbours.nearest(table, "vec_id % 2 = 0", k=3, curves=2, most_ranges=1).collect()
+    exact = vectors.astype(float) @ vectors.astype(float).T
+    np.fill_diagonal(exact, -np.inf)
+    best = np.argsort(-exact, axis=1)[:, :3]
+    assert {(r["query_id"], r["rank"]): r["vec_id"] for r in got} == {(q, n + 1): best[q, n] for q in range(0, 700, 2) for n in range(3)}
+    noted_sizes = np.array([line.split() for file in tmp_path.iterdir() for line in file.read_text().splitlines()], int)
+    assert len(noted_sizes) and noted_sizes.max() <= 2 * 64
+
+
 def test_hilbert_curve_moves_one_step_at_a_time():
     cells = np.stack(np.meshgrid(*[np.arange(8)] * 3, indexing="ij"), -1).reshape(-1, 3)
     path = cells[np.argsort(neighbours.hilbert_keys(cells, 3))]
