@@ -59,7 +59,7 @@ class Curves:
     longest: float
     directions: np.ndarray  # curves x (length + 1) x dimensions
     limits: np.ndarray  # curves x dimensions x cells - 1
-    ranges: np.ndarray  # curves x ranges - 1
+    ranges: list[np.ndarray]  # for each curve, the keys at which a further range begins
 
     def keys(self, curve: int, vectors: np.ndarray, query: bool) -> np.ndarray:
         # One more component turns the largest inner product into the smallest angle, whatever the lengths.
@@ -82,10 +82,15 @@ def fit_curves(sample: np.ndarray, longest: float, curves: int, ranges: int, see
     for curve in range(curves):
         for i, x in enumerate((placed @ directions[curve]).T):
             limits[curve, i] = np.quantile(x, (np.arange(1, cells) + draw.uniform(-0.5, 0.5)) / cells)
-    fitted = Curves(longest, directions, limits, np.zeros((curves, 0), np.uint64))
+    fitted = Curves(longest, directions, limits, [])
     levels = np.linspace(0, 1, ranges + 1)[1:-1]
-    cuts = [np.quantile(fitted.keys(c, sample, False), levels, method="lower") for c in range(curves)]
-    return Curves(longest, directions, limits, np.array(cuts, np.uint64))
+    cuts = []
+    for curve in range(curves):
+        keys = fitted.keys(curve, sample, False)
+        cut = np.unique(np.quantile(keys, levels, method="lower").astype(np.uint64))
+        # A key that many vectors share is one limit, not several: a query beside an empty range would miss the next filled one.
+        cuts.append(cut[cut > keys.min()])
+    return Curves(longest, directions, limits, cuts)
 
 
 def _spread(ids: np.ndarray) -> np.ndarray:
@@ -196,7 +201,7 @@ def nearest(vectors: DataFrame, queries: str, k: int = 20, curves: int = 24, mos
                     places = [(np.repeat(np.arange(len(ids)), times), np.repeat(part, times), np.repeat(spread % vector_blocks[curve, part], times), _each(times), np.zeros(times.sum(), bool))]
                     own = index.value.range_of(curve, vector[asked], True) if len(asked) else asked
                     for near in (own - 1, own, own + 1):
-                        inside = (near >= 0) & (near < ranges)
+                        inside = (near >= 0) & (near <= len(index.value.ranges[curve]))
                         query, near = asked[inside], near[inside]
                         times = vector_blocks[curve, near]
                         places.append((np.repeat(query, times), np.repeat(near, times), _each(times), np.repeat(spread[query] % query_blocks[curve, near], times), np.ones(times.sum(), bool)))

@@ -128,6 +128,14 @@ def test_queries_of_a_crowded_range_are_dealt_in_blocks(monkeypatch, spark, tmp_
     assert len(noted_sizes) and noted_sizes.max() <= 2 * 64
 
 
+def test_no_key_range_is_empty_beside_a_crowded_key():
+    vectors = np.random.default_rng(16).normal(size=(3000, 8))
+    vectors[:1000] = vectors[0]
+    fitted = neighbours.fit_curves(vectors, np.linalg.norm(vectors, axis=1).max(), curves=4, ranges=16, seed=3)
+    for curve in range(4):
+        assert np.bincount(fitted.range_of(curve, vectors, False), minlength=len(fitted.ranges[curve]) + 1).all()
+
+
 def test_hilbert_curve_moves_one_step_at_a_time():
     cells = np.stack(np.meshgrid(*[np.arange(8)] * 3, indexing="ij"), -1).reshape(-1, 3)
     path = cells[np.argsort(neighbours.hilbert_keys(cells, 3))]
