@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstream.llm import decontaminate, language, line_dedup, mixing, neighbours, quality, records, simhash, urls, warc
+from shopstream.llm import alignment, decontaminate, language, line_dedup, mixing, neighbours, quality, range_join, records, simhash, urls, warc
 from shopstream.session import run_folder
 
 
@@ -86,3 +86,14 @@ def page_archives(spark: SparkSession, tables: str) -> DataFrame:
 def judged_urls(spark: SparkSession, tables: str) -> DataFrame:
     """The verdict on every page's URL."""
     return urls.judge_urls(table(spark, tables, "pages"), URL_RULES)
+
+
+def near_duplicate_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """Links and groups of vectors with a cosine of at least 0.95."""
+    return range_join.near_vectors(table(spark, tables, "embeddings"), least_cosine=0.95)
+
+
+def aligned_tokens(spark: SparkSession, tables: str) -> DataFrame:
+    """How a byte-level vocabulary and a vocabulary of pieces cut every text."""
+    folder = os.environ["TOKENIZER_DIR"]
+    return alignment.align_texts(table(spark, tables, "documents"), f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
