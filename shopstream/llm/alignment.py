@@ -21,6 +21,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -33,9 +34,11 @@ from shopstream.llm.text import slices
 
 WORD_END = re.compile(r"(?<=\S) (?=\S)")
 #: Bytes of text that one block holds, unless a single text is longer.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 2 << 20
+#: Words encoded in one call, as the library keeps much more than the ids until it returns.
+WORDS_AT_ONCE = 2000
 #: Entries that a matrix product expands at once, and bytes of words aligned at once.
-PRODUCT_ENTRIES = 1 << 20
+PRODUCT_ENTRIES = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -105,9 +108,24 @@ class ByteLevelTokens:
         self.pieces = [b""] * self.tokenizer.get_vocab_size()
         for piece, i in self.tokenizer.get_vocab().items():
             self.pieces[i] = piece.encode() if i in added else bytes(byte_of[c] for c in piece)
-
-    def encode(self, words: list[str]) -> list[list[int]]:
-        return [x.ids for x in self.tokenizer.encode_batch_fast([f" {w}" for w in words], add_special_tokens=False)]
+        self.lengths = np.array([len(p) for p in self.pieces])
+
+    def encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words one after the other, and how many each word has."""
+        # Plain words go as one text, which takes half as long. White space at a word's edge could join with the next one's.
+        plain = [bool(w) and not w[0].isspace() and not w[-1].isspace() for w in words]
+        joined = [" " + " ".join([w for w, p in zip(words, plain) if p])] if any(plain) else []
+        apart = self.tokenizer.encode_batch_fast(joined + [f" {w}" for w, p in zip(words, plain) if not p], add_special_tokens=False)
+        ids = [np.array(x.ids, np.int32) for x in apart]
+        sizes, own = np.zeros(len(words), np.int64), np.array(plain, bool)
+        if joined:
+            ends = np.cumsum(self.lengths[ids[0]])
+            word_ends = np.cumsum([len(w.encode()) + 1 for w, p in zip(words, plain) if p])
+            sizes[own] = np.diff(np.searchsorted(ends, word_ends, side="right"), prepend=0)
+        sizes[~own] = [len(x) for x in ids[len(joined) :]]
+        # Back into the order of the words.
+        place = np.concatenate([np.repeat(np.flatnonzero(own), sizes[own]), np.repeat(np.flatnonzero(~own), sizes[~own])])
+        return np.concatenate(ids)[np.argsort(place, kind="stable")], sizes
 
 
 class PieceTokens:
@@ -119,9 +137,12 @@ class PieceTokens:
         self.model = SentencePieceProcessor(model_proto=model)
         names = [self.model.id_to_piece(i) for i in range(self.model.vocab_size())]
         self.pieces = [bytes([int(p[3:5], 16)]) if self.model.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(names)]
+        self.lengths = np.array([len(p) for p in self.pieces])
 
-    def encode(self, words: list[str]) -> list[list[int]]:
-        return self.model.encode(words, num_threads=1)
+    def encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids = self.model.encode(words, num_threads=1)
+        sizes = np.array([len(x) for x in ids])
+        return np.fromiter(chain.from_iterable(ids), np.int32, sizes.sum()), sizes
 
 
 class Aligner:
@@ -129,9 +150,8 @@ class Aligner:
 
     def __init__(self, a: str, b: bytes):
         self.a, self.b = ByteLevelTokens(a), PieceTokens(b)
-        self.lengths = [np.array([len(p) for p in side.pieces]) for side in (self.a, self.b)]
         # A token's id as text with the sign behind it: inside a side, at the end of the first side, at the end of the group.
-        largest = max(map(len, self.lengths))
+        largest = max(len(self.a.pieces), len(self.b.pieces))
         self.names = np.array([f"{i}{sign}".encode() for sign in ",|;" for i in range(largest)], object).reshape(3, largest)
 
 
@@ -158,24 +178,42 @@ class Alignment:
     shared: np.ndarray
 
 
+def words_of(texts: pa.Array) -> tuple[np.ndarray, pa.DictionaryArray]:
+    """How many words each text has, and all words one after the other."""
+    sizes, parts = [], []
+    for first in range(0, len(texts), 200):
+        words = [WORD_END.split(t) if t else [] for t in texts.slice(first, 200).to_pylist()]
+        sizes += map(len, words)
+        parts.append(pa.array(list(chain.from_iterable(words)), pa.string()).dictionary_encode())
+    return np.array(sizes, np.int64), pa.chunked_array(parts, parts[0].type).unify_dictionaries().combine_chunks()
+
+
+def given_back(texts: list[bytes], ids: np.ndarray, sizes: np.ndarray, pieces: list[bytes]) -> np.ndarray:
+    """Which texts their tokens give back byte for byte."""
+    parts, bounds = [pieces[i] for i in ids.tolist()], _starts(sizes).tolist()
+    return np.array([b"".join(parts[i:j]) == text for text, i, j in zip(texts, bounds, bounds[1:])], bool)
+
+
 def align(words: list[str], tokens: Aligner) -> Alignment:
-    both, kept = [side.encode(words) for side in (tokens.a, tokens.b)], []
-    for i, (word, a, b) in enumerate(zip(words, *both)):
-        plain = b" " + word.encode()
-        if b"".join([tokens.a.pieces[x] for x in a]) == plain == b"".join([tokens.b.pieces[x] for x in b]):
-            kept.append(i)
-    ids, word_of, first = [], [], []
-    for side in both:
-        sizes = np.array([len(side[i]) for i in kept], np.int64)
-        ids.append(np.fromiter((x for i in kept for x in side[i]), np.int64, sizes.sum()))
-        word_of.append(np.repeat(np.arange(len(kept)), sizes))
-        first.append(_starts(sizes))
+    sides, none = (tokens.a, tokens.b), np.zeros(0, np.int64)
+    kept, ids, sizes = [none], ([none], [none]), ([none], [none])
+    for at in range(0, len(words), WORDS_AT_ONCE):
+        some = words[at : at + WORDS_AT_ONCE]
+        texts = [b" " + w.encode() for w in some]
+        encoded = [side.encode(some) for side in sides]
+        whole = given_back(texts, *encoded[0], sides[0].pieces) & given_back(texts, *encoded[1], sides[1].pieces)
+        kept.append(at + np.flatnonzero(whole))
+        for side, (own, size) in enumerate(encoded):
+            ids[side].append(own[np.repeat(whole, size)])
+            sizes[side].append(size[whole])
+    kept, ids, sizes = np.concatenate(kept), [np.concatenate(x).astype(np.int64) for x in ids], [np.concatenate(x) for x in sizes]
+    word_of, first = [np.repeat(np.arange(len(kept)), x) for x in sizes], [_starts(x) for x in sizes]
     size = _starts([len(words[i]) for i in kept])
     group_of, links, shared, groups, at = ([], []), [], np.zeros(len(kept), np.int64), 0, 0
     while at < len(kept):
         end = max(at + 1, int(np.searchsorted(size, size[at] + PRODUCT_ENTRIES, side="right")) - 1)
         begin = [starts[at] for starts in first]
-        lengths = [of[i[x[at] : x[end]]] for of, i, x in zip(tokens.lengths, ids, first)]
+        lengths = [side.lengths[i[x[at] : x[end]]] for side, i, x in zip(sides, ids, first)]
         ends = [np.cumsum(x) for x in lengths]
         cuts = np.intersect1d(*ends, assume_unique=True)
         a, b = map(byte_matrix, lengths)
@@ -188,9 +226,8 @@ def align(words: list[str], tokens: Aligner) -> Alignment:
         for all_groups, g in zip(group_of, own):
             all_groups.append(g + groups)
         groups, at = groups + len(cuts), end
-    none = np.zeros(0, np.int64)
     return Alignment(
-        np.array(kept, np.int64), tuple(ids), tuple(word_of), tuple(np.concatenate([none, *g]) for g in group_of),
+        kept, tuple(ids), tuple(word_of), tuple(np.concatenate([none, *g]) for g in group_of),
         tuple(np.concatenate([none, *x]) for x in zip(*links)) or (none,) * 3, shared,
     )
 
@@ -226,15 +263,13 @@ def align_texts(docs: DataFrame, byte_level_file: str, piece_file: str) -> DataF
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens, block = aligner(*vocabularies.value), TaskContext.get().partitionId() << 32
         for batch in (x for whole in batches for x in slices(whole, 1, BLOCK_BYTES)):
-            words = [WORD_END.split(t) if t else [] for t in batch.column(1).to_pylist()]
-            flat = pa.array([w for text in words for w in text], pa.string()).dictionary_encode()
+            sizes, flat = words_of(batch.column(1))
             found = align(flat.dictionary.to_pylist(), tokens)
             # Texts with a word that cannot be given back have no tokens.
             place = np.full(len(flat.dictionary), -1)
             place[found.words] = np.arange(len(found.words))
-            word, sizes = place[flat.indices.to_numpy(zero_copy_only=False)], np.array([len(x) for x in words], np.int64)
-            text_of = np.repeat(np.arange(len(words)), sizes)
-            whole = np.bincount(text_of[word < 0], minlength=len(words)) == 0
+            word, text_of = place[flat.indices.to_numpy(zero_copy_only=False)], np.repeat(np.arange(len(sizes)), sizes)
+            whole = np.bincount(text_of[word < 0], minlength=len(sizes)) == 0
             word, sizes = word[whole[text_of]], np.where(whole, sizes, 0)
             used = Csr(_starts(sizes), word)
             times = np.bincount(word, minlength=len(found.words))
