@@ -23,11 +23,13 @@ from shopstream.operators.sales import to_fact
 from shopstream.plans.backfill import backfill_history, history_units
 from shopstream.plans.inputs import complete_history, history_fact, history_sales, period, stock
 from shopstream.session import materialize, parallelism, run_folder, use_wall_clock
+from shopstream.sinks.parts import read_parts, read_snapshot
 from shopstream.sinks.serving import (
     ParquetStore,
+    compact_sales,
     read_sales_table,
+    read_sales_totals,
     read_stocks_table,
-    read_table,
 )
 from shopstream.sources.messages import read_message_stream, table_message_source
 from shopstream.sources.tables import read_sale_messages
@@ -67,9 +69,7 @@ def ingest_sale_stream(spark: SparkSession, tables: str, root: str | None = None
     settings = _settings(spark, "ingest_sale_stream", root)
     feed = read_message_stream(spark, table_message_source(tables))
     _run(spark, streams.ingest(spark, feed, settings, lambda: stock(spark, tables)))
-    return spark.read.schema(schemas.FACT).parquet(settings.store.path("live_sales")).select(
-        *schemas.FACT.fieldNames()
-    )
+    return read_sales_table(spark, settings.store)
 
 
 def stream_sales_archive(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
@@ -102,7 +102,7 @@ def _snapshot_job(spark: SparkSession, tables: str, job: str, root: str | None,
     settings = _settings(spark, job, root)
     aggregate = build(_parsed_feed(spark, tables))
     _run(spark, [streams.stream_snapshot(aggregate, settings, job)])
-    return read_table(spark, settings.store, job)
+    return read_snapshot(spark, settings.store.path(job))
 
 
 def stream_daily_sales(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
@@ -192,8 +192,26 @@ def live_top_products_by_month(spark: SparkSession, tables: str, n: int = 1) ->
 
 
 def live_monthly_sales(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
+    """Revenue per month from the daily sums that every load and micro-batch leaves; the sales themselves are not read again."""
     store = _serving(spark, "live_monthly_sales", tables, root, stocks=False)
-    return reports.sales_by_period(read_sales_table(spark, store), "month")
+    return reports.sales_by_period(read_sales_totals(spark, store), "month")
+
+
+def compact_sales_table(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
+    """Merge the small files of a serving sales table built from history and feed; reports rows, revenue and files per month."""
+    store = _serving(spark, "compact_sales_table", tables, root, stocks=False)
+
+    def by_month() -> DataFrame:
+        sales = read_parts(spark, store.path("sales"), schemas.FACT).select("*", F.col("_metadata.file_path").alias("file"))
+        return sales.groupBy("Year", "Month").agg(
+            F.count("*").alias("Row_Count"), F.sum("Sales").cast("decimal(18,2)").alias("Total_Sales"), F.count_distinct("file").alias("Files")
+        )
+
+    before = by_month().select("Year", "Month", F.col("Files").alias("Files_Before"))
+    compact_sales(spark, store)
+    return by_month().withColumnRenamed("Files", "Files_After").join(before, ["Year", "Month"]).select(
+        "Year", "Month", "Row_Count", "Total_Sales", "Files_Before", "Files_After"
+    )
 
 
 def live_refill_by_month(

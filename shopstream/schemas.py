@@ -88,6 +88,18 @@ FACT = StructType(
     ]
 )
 
+# Sums of sale lines per day and product.
+DAILY_TOTALS = StructType(
+    [
+        StructField("Date", DateType()),
+        StructField("Product", StringType()),
+        StructField("Sales", MONEY),
+        StructField("Quantity_Sold", LongType()),
+    ]
+)
+
+UNITS = StructType([StructField("Product", StringType()), StructField("Total_Quantity_Sold", LongType())])
+
 STOCK_LEVELS = StructType(
     [StructField("product", StringType()), StructField("stock_quantity", LongType())]
 )

@@ -2,13 +2,11 @@
 
 Two stores are supported:
 
-* ``ParquetStore`` (the default): a folder per table. The backfilled history
-  and the live stream's rows live in separate folders, ``sales`` and
-  ``live_sales``, both partitioned by ``Year`` and ``Month`` so a date filter
-  prunes whole folders; readers combine them on read. The live folder is
-  written either per micro-batch into its own ``batch=n`` folder (replaced
-  when the batch is replayed) or by Spark's file sink, whose commit log makes
-  every micro-batch land exactly once; both read as one table.
+* ``ParquetStore`` (the default): a folder per table. Every load and every
+  micro-batch adds a part of its own to the ``sales`` table (see ``shopstream.sinks.parts``), and writing one
+  again adds nothing. Rows lie in folders by ``Year`` and ``Month``, so a date filter
+  prunes whole folders. Beside it, ``sales_totals`` holds each part's sums per day and
+  product, which the dashboard adds up instead of reading every sale. The ``stocks`` table is a snapshot.
 * ``JdbcStore``: a relational database reached over JDBC, as the shop's
   dashboard uses. Text columns are declared ``VARCHAR`` of a given width.
 """
@@ -21,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream import schemas
+from shopstream.sinks.parts import merge_parts, part_folder, read_parts, read_snapshot, write_part, write_snapshot
 
 FACT_PARTITIONS = ("Year", "Month")
 
@@ -68,40 +67,46 @@ def ensure_serving_tables(spark: SparkSession, store: ParquetStore | JdbcStore)
                 .option("createTableColumnTypes", store.column_types())
                 .jdbc(store.url, table, properties=store.properties)
             )
-        else:
-            writer = empty.write.mode("ignore")
-            if table == "sales":
-                writer = writer.partitionBy(*FACT_PARTITIONS)
-            writer.parquet(store.path(table))
+        elif table == "sales":
+            write_part(empty, store.path(table), "created", FACT_PARTITIONS)
+        elif read_stocks_table(spark, store).isEmpty():
+            write_snapshot(empty, store.path(table))
+
 
+def daily_totals(fact: DataFrame) -> DataFrame:
+    """Partial sums of sale lines: one row per day and product. Sums of sums give every dashboard total."""
+    return fact.groupBy("Date", "Product").agg(
+        F.sum("Sales").cast("decimal(18,2)").alias("Sales"), F.sum("Quantity_Sold").cast("bigint").alias("Quantity_Sold")
+    )
 
-def load_sales_table(fact: DataFrame, store: ParquetStore | JdbcStore, mode: str = "append") -> None:
-    """Add fact rows to the ``sales`` table; ``mode="overwrite"`` replaces those loaded before.
 
-    The live stream's rows lie in a folder of their own, so replacing a load leaves them alone.
+def load_sales_table(fact: DataFrame, store: ParquetStore | JdbcStore, load: str) -> None:
+    """Add fact rows to the ``sales`` table, and their daily sums to ``sales_totals``.
+
+    ``load`` names this set of rows. A load that the table already has is not added again, so a failed job can simply
+    be repeated; other loads and the live stream's rows stay. Over JDBC rows carry the name, and missing ones are completed.
     """
     rows = fact.select(*schemas.FACT.fieldNames())
     if isinstance(store, JdbcStore):
-        _with_batch_tags(rows).write.mode(mode).option("truncate", "true").jdbc(store.url, "sales", properties=store.properties)
-    else:
-        rows.write.mode(mode).partitionBy(*FACT_PARTITIONS).parquet(store.path("sales"))
+        append_batch_once(rows, 0, store, load)
+        return
+    spark, table = fact.sparkSession, store.path("sales")
+    write_part(rows, table, load, FACT_PARTITIONS)
+    # The sums come from the written rows, so the lines are prepared once.
+    if folder := part_folder(spark, table, load):
+        write_part(daily_totals(read_parts(spark, table, schemas.FACT, [folder])), store.path("sales_totals"), load)
 
 
-def load_stock_table(position: DataFrame, store: ParquetStore | JdbcStore, mode: str = "overwrite") -> None:
-    """Replace (or, with ``mode='append'``, add to) the ``stocks`` table.
+def load_stock_table(position: DataFrame, store: ParquetStore | JdbcStore) -> None:
+    """Replace the ``stocks`` table; readers see the old rows until the new ones are complete.
 
-    Overwriting keeps a rerun from doubling products. Over JDBC the table is
-    truncated rather than dropped, so its declared column types survive.
+    Over JDBC the table is truncated rather than dropped, so its declared column types survive.
     """
     rows = position.select(*schemas.POSITION.fieldNames())
     if isinstance(store, JdbcStore):
-        (
-            rows.write.mode(mode)
-            .option("truncate", "true")
-            .jdbc(store.url, "stocks", properties=store.properties)
-        )
+        rows.write.mode("overwrite").option("truncate", "true").jdbc(store.url, "stocks", properties=store.properties)
     else:
-        rows.write.mode(mode).parquet(store.path("stocks"))
+        write_snapshot(rows, store.path("stocks"))
 
 
 def append_batch_once(
@@ -131,37 +136,30 @@ def append_batch_once(
         missing.unpersist()
 
 
-def write_table(df: DataFrame, store: ParquetStore, table: str, mode: str = "overwrite") -> None:
-    """Write any other table of the store (rejects, unit totals, snapshots)."""
-    df.write.mode(mode).parquet(store.path(table))
+def read_sales_table(spark: SparkSession, store: ParquetStore | JdbcStore) -> DataFrame:
+    """The whole serving sales table: loaded history and the live stream's rows."""
+    if isinstance(store, JdbcStore):
+        return spark.read.jdbc(store.url, "sales", properties=store.properties).select(*schemas.FACT.fieldNames())
+    return read_parts(spark, store.path("sales"), schemas.FACT).drop("part")
 
 
-def read_table(spark: SparkSession, store: ParquetStore, table: str, schema=None) -> DataFrame:
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(store.path(table))
+def read_sales_totals(spark: SparkSession, store: ParquetStore) -> DataFrame:
+    """Sums per day and product, one row for each part of the sales table that has such sales, with the calendar columns of a sale line."""
+    totals = read_parts(spark, store.path("sales_totals"), schemas.DAILY_TOTALS).drop("part")
+    return totals.withColumns({"Day": F.dayofmonth("Date"), "Month": F.month("Date"), "Year": F.year("Date")})
 
 
-def read_sales_table(spark: SparkSession, store: ParquetStore | JdbcStore, live: bool = True) -> DataFrame:
-    """The whole serving sales table: backfilled history and, with ``live``, the stream's rows.
+def compact_sales(spark: SparkSession, store: ParquetStore) -> bool:
+    """Merge the small files that loads and micro-batches leave in the sales table; False if there is nothing to merge.
 
-    The two Parquet folders are read side by side and unioned, so neither
-    writer ever touches the other's files.
+    Readers see every row exactly once throughout, and streams may go on appending. The files merged stay on disk;
+    remove them once no reader needs them.
     """
-    columns = schemas.FACT.fieldNames()
-    if isinstance(store, JdbcStore):
-        return spark.read.jdbc(store.url, "sales", properties=store.properties).select(*columns)
-    history = spark.read.schema(schemas.FACT).parquet(store.path("sales")).select(*columns)
-    if not live:
-        return history
-    stream = spark.read.schema(schemas.FACT).parquet(store.path("live_sales")).select(*columns)
-    return history.unionByName(stream)
+    merged = merge_parts(spark, store.path("sales"), schemas.FACT, FACT_PARTITIONS)
+    return merge_parts(spark, store.path("sales_totals"), schemas.DAILY_TOTALS, summed=daily_totals) or merged
 
 
 def read_stocks_table(spark: SparkSession, store: ParquetStore | JdbcStore) -> DataFrame:
     if isinstance(store, JdbcStore):
         return spark.read.jdbc(store.url, "stocks", properties=store.properties)
-    return spark.read.schema(schemas.POSITION).parquet(store.path("stocks"))
-
-
+    return read_snapshot(spark, store.path("stocks"), schemas.POSITION)

@@ -5,7 +5,7 @@ progress after a stop:
 
 * the archive of parsed valid sales (append);
 * the live part of the serving ``sales`` table (append; a replayed
-  micro-batch adds nothing);
+  micro-batch adds nothing), with its sums per day and product;
 * the quarantine of invalid messages with their reason (append);
 * the ``stocks`` snapshot: running units per product, kept in state keyed by
   product alone, joined with the *current* stock levels in each batch, so a
@@ -13,8 +13,7 @@ progress after a stop:
 
 By default the three append outputs share one query that reads and parses
 each micro-batch once and writes every output under a per-batch folder
-(``fan_out_stream``); each can also run as its own query with Spark's file
-sink, whose commit log gives the same exactly-once result.
+(``fan_out_stream``); each can also run as its own query.
 
 Late and repeated messages are always accepted, as the shop's feed has no
 event-time cut-off: a late sale is filed under its own date and a redelivered
@@ -35,17 +34,18 @@ from shopstream import schemas
 from shopstream.functions.messages import message_rejects, parse_sale_messages, valid_sales
 from shopstream.operators.sales import to_fact
 from shopstream.operators.stock import add_units, positions_from_units
+from shopstream.sinks.parts import read_snapshot, remove_own, write_snapshot
 from shopstream.sinks.serving import (
-    FACT_PARTITIONS,
     JdbcStore,
     ParquetStore,
     append_batch_once,
+    load_sales_table,
     load_stock_table,
-    read_table,
-    write_table,
 )
 
 LIVE_UNITS = "live_units"
+#: Snapshots that a running query keeps for readers that have begun with them.
+KEPT_SNAPSHOTS = 20
 
 DEFAULT_TRIGGER = {"processingTime": "5 seconds"}
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -66,7 +66,7 @@ class StreamSettings:
     With ``jdbc`` set, the ``sales`` and ``stocks`` tables are written to
     that database instead of ``store``, which still holds the checkpoints,
     the archive and the quarantine; ``stream_id`` tags the rows appended to
-    the sales table so replayed batches are recognised.
+    the sales table so replayed batches are recognised. A new checkpoint needs a new ``stream_id``, as its batches count from 0 again.
     """
 
     store: ParquetStore
@@ -107,30 +107,21 @@ def archive_sales_stream(parsed: DataFrame, settings: StreamSettings) -> Streami
     return writer.start()
 
 
-def stream_sales_table(parsed: DataFrame, settings: StreamSettings) -> StreamingQuery:
-    """Append fact rows of valid messages to the live part of the sales table."""
+def append_sales(fact: DataFrame, batch_id: int, settings: StreamSettings) -> None:
+    """Add one micro-batch to the sales table, unless it is there already."""
     if settings.jdbc is not None:
-        target = settings.jdbc
-
-        def append(batch: DataFrame, batch_id: int) -> None:
-            append_batch_once(batch, batch_id, target, settings.stream_id)
-
-        return (
-            to_fact(valid_sales(parsed))
-            .writeStream.queryName(settings.query_name("live_sales"))
-            .outputMode("append")
-            .foreachBatch(append)
-            .option("checkpointLocation", settings.store.checkpoint("live_sales"))
-            .trigger(**settings.trigger_args())
-            .start()
-        )
+        append_batch_once(fact, batch_id, settings.jdbc, settings.stream_id)
+    else:
+        load_sales_table(fact, settings.store, f"{settings.stream_id}-{batch_id:012d}")
+
+
+def stream_sales_table(parsed: DataFrame, settings: StreamSettings) -> StreamingQuery:
+    """Append fact rows of valid messages to the sales table."""
     return (
         to_fact(valid_sales(parsed))
         .writeStream.queryName(settings.query_name("live_sales"))
-        .format("parquet")
         .outputMode("append")
-        .partitionBy(*FACT_PARTITIONS)
-        .option("path", settings.store.path("live_sales"))
+        .foreachBatch(lambda batch, batch_id: append_sales(batch, batch_id, settings))
         .option("checkpointLocation", settings.store.checkpoint("live_sales"))
         .trigger(**settings.trigger_args())
         .start()
@@ -160,6 +151,18 @@ def running_units(sales: DataFrame) -> DataFrame:
     )
 
 
+def snapshot_writer(table: str) -> Callable[[DataFrame], None]:
+    """Writes snapshots of a table and removes its own older ones."""
+    written: list[str] = []
+
+    def write(rows: DataFrame) -> None:
+        written.append(write_snapshot(rows, table))
+        if len(written) > KEPT_SNAPSHOTS:
+            remove_own(rows.sparkSession, written.pop(0))
+
+    return write
+
+
 def stream_snapshot(
     aggregate: DataFrame,
     settings: StreamSettings,
@@ -169,19 +172,15 @@ def stream_snapshot(
 ) -> StreamingQuery:
     """Keep table ``name`` equal to the latest complete result of a streaming aggregate.
 
-    Each micro-batch replaces the table with the full snapshot, so replaying a
-    batch writes the same table again. Readers may see the table briefly
-    empty while it is replaced. ``replace`` writes the snapshot elsewhere
+    Each micro-batch writes the full snapshot beside the last one, and readers change over once it is whole;
+    replaying a batch writes the same rows again. ``replace`` writes the snapshot elsewhere
     (for instance a JDBC table) instead of the Parquet folder ``name``.
     """
-    table = settings.store.path(name)
+    keep = snapshot_writer(settings.store.path(name))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         result = finish(batch) if finish is not None else batch
-        if replace is not None:
-            replace(result)
-        else:
-            result.write.mode("overwrite").parquet(table)
+        (replace or keep)(result)
 
     writer = (
         aggregate.writeStream.queryName(settings.query_name(name))
@@ -218,9 +217,7 @@ def start_stateful(writer: DataStreamWriter, settings: StreamSettings, spark: Sp
 
 def live_units(spark: SparkSession, store: ParquetStore) -> DataFrame:
     """Units per product that the stream has counted so far; none before its first batch."""
-    schema = "Product string, Total_Quantity_Sold bigint"
-    spark.createDataFrame([], schema).write.mode("ignore").parquet(store.path(LIVE_UNITS))
-    return read_table(spark, store, LIVE_UNITS, schema)
+    return read_snapshot(spark, store.path(LIVE_UNITS), schemas.UNITS)
 
 
 def stream_stock_table(
@@ -238,8 +235,10 @@ def stream_stock_table(
     the table can be built again when no new message comes.
     """
 
+    keep = snapshot_writer(settings.store.path(LIVE_UNITS))
+
     def finish(units: DataFrame) -> DataFrame:
-        write_table(units, settings.store, LIVE_UNITS)
+        keep(units)
         units = live_units(units.sparkSession, settings.store)
         totals = units if opening_units is None else add_units(units, opening_units())
         return positions_from_units(totals, read_stock()).select(*schemas.POSITION.fieldNames())
@@ -276,12 +275,11 @@ def fan_out_stream(parsed: DataFrame, settings: StreamSettings) -> StreamingQuer
     """Write the archive, the live sales rows and the quarantine from one read of the feed.
 
     Each micro-batch is read and parsed once and kept while the three outputs
-    are written. Every output of batch ``n`` goes to its own ``batch=n``
+    are written. The archive and the quarantine of batch ``n`` go to their own ``batch=n``
     folder in overwrite mode, so a replayed batch replaces exactly what it
-    wrote before and adds nothing; readers see the folders as one table.
+    wrote before; the sales table keeps a batch that it already has.
     """
     store = settings.store
-    jdbc = settings.jdbc
 
     def write(batch: DataFrame, batch_id: int) -> None:
         part = f"batch={batch_id}"
@@ -289,15 +287,7 @@ def fan_out_stream(parsed: DataFrame, settings: StreamSettings) -> StreamingQuer
         try:
             sales = valid_sales(batch)
             sales.write.mode("overwrite").parquet(f"{store.path('sales_archive')}/{part}")
-            if jdbc is not None:
-                append_batch_once(to_fact(sales), batch_id, jdbc, settings.stream_id)
-            else:
-                (
-                    to_fact(sales)
-                    .write.mode("overwrite")
-                    .partitionBy(*FACT_PARTITIONS)
-                    .parquet(f"{store.path('live_sales')}/{part}")
-                )
+            append_sales(to_fact(sales), batch_id, settings)
             message_rejects(batch).write.mode("overwrite").parquet(f"{store.path('message_rejects')}/{part}")
         finally:
             batch.unpersist()

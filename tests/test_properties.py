@@ -85,7 +85,7 @@ def test_date_filter_prunes_sales_partitions(spark, data_root, tmp_path):
     tables = f"{data_root}/sf0.001"
     store = ParquetStore(str(tmp_path / "serving"))
     backfill.backfill_history(spark, tables, store, stocks_table=False)
-    month = reports.filter_period(read_sales_table(spark, store, live=False), year=2024, month=3)
+    month = reports.filter_period(read_sales_table(spark, store), year=2024, month=3)
     plan = month._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [" in plan and "Year" in plan[plan.index("PartitionFilters"):]
     assert month.count() == history_fact(spark, tables).where("Year = 2024 AND Month = 3").count()

@@ -11,7 +11,7 @@ def test_tables_are_created_empty(spark, tmp_path):
     store = ParquetStore(str(tmp_path / "serving"))
     ensure_serving_tables(spark, store)
     ensure_serving_tables(spark, store)
-    assert read_sales_table(spark, store, live=False).count() == 0
+    assert read_sales_table(spark, store).count() == 0
     assert read_stocks_table(spark, store).columns == schemas.POSITION.fieldNames()
 
 
@@ -28,7 +28,7 @@ def test_sales_table_combines_backfill_and_stream(spark, data_root, tmp_path):
     tables = f"{data_root}/sf0.001"
     store = ParquetStore(str(tmp_path / "serving"))
     live.build_serving_store(spark, tables, store, sales=True, stocks=False)
-    history_rows = read_sales_table(spark, store, live=False).count()
+    history_rows = backfill.backfill_sales_table(spark, tables, str(tmp_path / "history")).count()
     all_rows = read_sales_table(spark, store).count()
     live_rows = live.ingest_sale_stream(spark, tables, str(tmp_path / "ingest")).count()
     assert all_rows == history_rows + live_rows
