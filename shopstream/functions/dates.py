@@ -4,7 +4,7 @@ Sale times are the shop's wall clock. Jobs pin the session zone to UTC
 (``shopstream.session.use_wall_clock``), so a parsed time is stored and shown
 exactly as written. Each accepted form is first matched by a regular
 expression, then parsed by Spark's strict datetime parser, which turns an
-impossible time (13th month, 30 February, hour 24, second 60) into null.
+impossible time (13th month, 30 February, hour 24, second 60) into null. There is no year 0000.
 """
 
 from __future__ import annotations
@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 # month/day/two-digit-year hour:minute; the year means 20yy.
 US_SHORT_YEAR = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{2} [0-9]{1,2}:[0-9]{2}\z"
 # month/day/four-digit-year hour:minute.
-US_LONG_YEAR = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}\z"
+US_LONG_YEAR = r"^[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4} [0-9]{1,2}:[0-9]{2}\z"
 # yyyy-MM-dd HH:mm:ss
-ISO_SECOND = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+ISO_SECOND = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 ISO_FORMAT = "yyyy-MM-dd HH:mm:ss"
 

@@ -39,12 +39,14 @@ OUTCOMES = (EMPTY, MALFORMED, MISSING, BAD_VALUE, VALID)
 _JSON_OBJECT_START = r"^[ \t\r\n]*\{"
 _JSON_NUMBER_START = r"^-?[0-9]"
 _CORRUPT = "_corrupt"
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "allowSingleQuotes": "false"}
+# The parser also takes single quotes and NaN unless told otherwise; neither is JSON.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT} | _STRICT
 # A parser stops after the first object and ignores what follows. Read as an array that must end with
 # a mark of our own, a text with anything after its object fails.
 _END = "_end"
 _AS_VARIANTS = "array<struct<" + ", ".join(f"{k}: variant" for k in SALE_FIELDS) + f", {_END}: int>>"
-_ARRAY_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
+_ARRAY_OPTIONS = {"mode": "PERMISSIVE"} | _STRICT
 _AS_INTEGERS = f"Sale_ID bigint, Quantity_Sold int, {_CORRUPT} string"
 
 

@@ -9,10 +9,11 @@ best sellers, and the join sees one row per product on each side.
 from __future__ import annotations
 
 import unicodedata
+from datetime import date
 from decimal import Decimal
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -143,3 +144,53 @@ def unstocked_products(units: DataFrame, stock: DataFrame) -> DataFrame:
     meant = stock.groupBy(plain_name("Product").alias("_plain")).agg(F.min("Product").alias("Likely_Product"))
     missing = units.join(stock, "Product", "left_anti").withColumn("_plain", plain_name("Product"))
     return missing.join(meant, "_plain", "left").select("Product", F.col("Total_Quantity_Sold").alias("Units_Sold"), "Likely_Product")
+
+
+def on_hand_by_month(fact: DataFrame, stock: DataFrame, movements: DataFrame, first: date, last: date) -> DataFrame:
+    """Stock of each product at the end of every month from that of ``first`` to that of ``last``.
+
+    ``movements`` has ``Product, Date, Units_In``. A product appears if it has a level in ``stock``, or from its first movement on. Units in and
+    out are summed per product and month first; what lies before the first month counts towards its opening. Returns ``Year, Month, Product,
+    Units_In, Units_Sold`` of the month; ``Stock_Quantity``, the level and all units in so far; ``On_Hand``, that less all units sold; and ``Needs_Refill``
+    once those reach nine tenths of it.
+    """
+    month = F.trunc("Date", "month").alias("_month")
+    zero = F.lit(0).cast("bigint")
+    sold = fact.where("Date is not null").groupBy("Product", month).agg(F.sum("Quantity_Sold").alias("Units_Sold"))
+    booked = movements.groupBy("Product", month).agg(F.sum("Units_In").alias("Units_In"), F.count("*").alias("_booked"))
+    months = F.explode(F.sequence(F.lit(first), F.lit(last), F.expr("interval 1 month"))).alias("_month")
+    shown = stock.select("Product").union(movements.select("Product")).distinct().select("Product", months, F.lit(True).alias("_shown"))
+    every = shown.unionByName(sold, allowMissingColumns=True).unionByName(booked, allowMissingColumns=True)
+    every = every.groupBy("Product", "_month").agg(
+        *(F.coalesce(F.sum(c), zero).alias(c) for c in ("Units_Sold", "Units_In", "_booked")), F.max("_shown").alias("_shown")
+    )
+    # One row per product and month, however many sales there are.
+    so_far = Window.partitionBy("Product").orderBy("_month")
+    running = every.withColumns({f"_all_{c}": F.sum(c).over(so_far) for c in ("Units_Sold", "Units_In", "_booked")})
+    level = F.coalesce("Stock_Quantity", zero) + F.col("_all_Units_In")
+    return (
+        running.join(stock, "Product", "left").where("_shown and (Stock_Quantity is not null or _all__booked > 0)")
+        .withColumn("Stock_Quantity", level)
+        .select(
+            F.year("_month").alias("Year"), F.month("_month").alias("Month"), "Product", "Units_In", "Units_Sold", "Stock_Quantity",
+            (F.col("Stock_Quantity") - F.col("_all_Units_Sold")).alias("On_Hand"),
+            reaches_threshold("_all_Units_Sold", "Stock_Quantity", DEFAULT_THRESHOLD).alias("Needs_Refill"),
+        )
+    )
+
+
+def on_hand(fact: DataFrame, stock: DataFrame, movements: DataFrame) -> DataFrame:
+    """``Product, On_Hand`` of every product with a level or a movement: level and units in, less units sold; negative when oversold."""
+    booked = movements.groupBy("Product").agg(F.sum("Units_In").alias("_in"))
+    joined = stock.join(booked, "Product", "full").join(units_by_product(fact), "Product", "left")
+    amount = lambda c: F.coalesce(F.col(c), F.lit(0))
+    return joined.select("Product", (amount("Stock_Quantity") + amount("_in") - amount("Total_Quantity_Sold")).cast("bigint").alias("On_Hand"))
+
+
+def orders(on_hand: DataFrame, expected: DataFrame) -> DataFrame:
+    """The fewest whole units to order so that what is on hand covers the ``Forecast_Units`` in ``expected``; oversold stock counts as none."""
+    wanted = F.coalesce("Forecast_Units", F.lit(0.0))
+    short = F.ceil(wanted - F.greatest("On_Hand", F.lit(0)))
+    return on_hand.join(expected, "Product", "left").select(
+        "Product", "On_Hand", wanted.alias("Forecast_Units"), F.greatest(short, F.lit(0)).cast("bigint").alias("Order_Units")
+    )

@@ -18,6 +18,7 @@ from shopstream.operators.sales import complete_lines, incomplete_lines, to_fact
 from shopstream.operators.stock import add_units, positions_from_units, units_by_product
 from shopstream.plans.inputs import history_sales, stock
 from shopstream.session import run_folder
+from shopstream.sinks.catalog import create_serving_database, described, fill_by_name
 from shopstream.sinks.messages import FileTopic, publish_sales
 from shopstream.sinks.parts import read_parts, write_part
 from shopstream.sinks.serving import (
@@ -94,3 +95,17 @@ def publish_sale_messages(spark: SparkSession, tables: str, root: str | None = N
     topic = FileTopic(root or f"{run_folder(spark, 'publish_sale_messages')}/topic")
     publish_sales(history_sales(spark, tables), topic)
     return topic.read(spark).selectExpr("CAST(value AS STRING) AS value")
+
+
+def create_serving_tables(spark: SparkSession, tables: str, database: str = "sales_db") -> DataFrame:
+    """Create the serving database and its tables if absent, fill them by name from history, and describe their columns.
+
+    A session that has them already gets the same rows again in place of the old ones.
+    """
+    folder = run_folder(spark, "create_serving_tables")
+    create_serving_database(spark, database, folder)
+    complete = complete_lines(history_sales(spark, tables))
+    fill_by_name(to_fact(complete), database, "sales", replace=True)
+    fill_by_name(positions_from_units(units_by_product(complete), stock(spark, tables)), database, "stocks", replace=True)
+    create_serving_database(spark, database, folder)
+    return described(spark, database)

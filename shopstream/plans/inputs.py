@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shopstream.operators.sales import complete_lines, dated_lines, sales_from_history, to_fact
 from shopstream.operators.stock import stock_table
 from shopstream.session import use_wall_clock
-from shopstream.sources.tables import read_sale_history, read_stock_levels
+from shopstream.sources.tables import read_sale_history, read_stock_levels, read_stock_movements
 
 
 def history_sales(spark: SparkSession, tables: str, first: date | None = None, last: date | None = None) -> DataFrame:
@@ -54,3 +54,12 @@ def stock(spark: SparkSession, tables: str) -> DataFrame:
     """One level per stocked product from the stock table."""
     use_wall_clock(spark)
     return stock_table(read_stock_levels(spark, tables))
+
+
+def movements(spark: SparkSession, tables: str, before: date | None = None) -> DataFrame:
+    """Units put in stock or sent back, per product and day; rows with a null are ignored and a movement booked twice counts once."""
+    use_wall_clock(spark)
+    booked = read_stock_movements(spark, tables)
+    if before is not None:
+        booked = booked.where(F.col("movement_date") < F.lit(before))
+    return booked.dropna(how="any").distinct().select(F.col("product").alias("Product"), F.col("movement_date").alias("Date"), F.col("units").alias("Units_In"))

@@ -21,12 +21,11 @@ from shopstream.operators import baskets, forecast, reports
 from shopstream.operators import stock as stock_ops
 from shopstream.operators.sales import to_fact
 from shopstream.plans.backfill import backfill_history, history_units
-from shopstream.plans.inputs import complete_history, history_fact, history_sales, period, stock
+from shopstream.plans.inputs import complete_history, history_fact, history_sales, movements, period, stock
 from shopstream.session import materialize, parallelism, run_folder, use_wall_clock
-from shopstream.sinks.parts import read_parts, read_snapshot
+from shopstream.sinks.parts import read_snapshot
 from shopstream.sinks.serving import (
     ParquetStore,
-    compact_sales,
     read_sales_table,
     read_sales_totals,
     read_stocks_table,
@@ -197,23 +196,6 @@ def live_monthly_sales(spark: SparkSession, tables: str, root: str | None = None
     return reports.sales_by_period(read_sales_totals(spark, store), "month")
 
 
-def compact_sales_table(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
-    """Merge the small files of a serving sales table built from history and feed; reports rows, revenue and files per month."""
-    store = _serving(spark, "compact_sales_table", tables, root, stocks=False)
-
-    def by_month() -> DataFrame:
-        sales = read_parts(spark, store.path("sales"), schemas.FACT).select("*", F.col("_metadata.file_path").alias("file"))
-        return sales.groupBy("Year", "Month").agg(
-            F.count("*").alias("Row_Count"), F.sum("Sales").cast("decimal(18,2)").alias("Total_Sales"), F.count_distinct("file").alias("Files")
-        )
-
-    before = by_month().select("Year", "Month", F.col("Files").alias("Files_Before"))
-    compact_sales(spark, store)
-    return by_month().withColumnRenamed("Files", "Files_After").join(before, ["Year", "Month"]).select(
-        "Year", "Month", "Row_Count", "Total_Sales", "Files_Before", "Files_After"
-    )
-
-
 def live_refill_by_month(
     spark: SparkSession, tables: str, n: int = 5, threshold: float = stock_ops.DEFAULT_THRESHOLD
 ) -> DataFrame:
@@ -282,6 +264,22 @@ def refill_ahead_by_month(
     return forecast.refill_with_next_month(fact, stock(spark, tables), first.year, first.month, n, threshold)
 
 
+def stock_on_hand_by_month(spark: SparkSession, tables: str, first: str = "2023-01", last: str = "2024-12") -> DataFrame:
+    """Opening stock, deliveries and sales replayed month by month; see ``stock.on_hand_by_month``."""
+    (start, _), (final, _) = period(first), period(last)
+    return stock_ops.on_hand_by_month(archived_fact(spark, tables), stock(spark, tables), movements(spark, tables), start, final)
+
+
+def refill_orders(spark: SparkSession, tables: str, month: str = "2025-01") -> DataFrame:
+    """Units of each product to order for ``month``, from what is on hand before it and the demand forecast for it."""
+    first, _ = period(month)
+    fact = _monthly_fact(spark, tables, first - timedelta(days=1))
+    target = first.year * 12 + first.month - 1
+    expected = forecast.replayed_forecasts(fact, target, target).select("Product", "Forecast_Units")
+    on_hand = stock_ops.on_hand(fact, stock(spark, tables), movements(spark, tables, before=first))
+    return stock_ops.orders(on_hand, expected)
+
+
 def forecast_accuracy(spark: SparkSession, tables: str, first: str = "2024-07", last: str = "2024-12") -> DataFrame:
     """The demand forecast of each month from ``first`` to ``last``, beside what then sold and what the month before had sold."""
     (start, _), (final, end) = period(first), period(last)

@@ -104,6 +104,15 @@ STOCK_LEVELS = StructType(
     [StructField("product", StringType()), StructField("stock_quantity", LongType())]
 )
 
+STOCK_MOVEMENTS = StructType(
+    [
+        StructField("movement_id", LongType()),
+        StructField("product", StringType()),
+        StructField("movement_date", DateType()),
+        StructField("units", LongType()),
+    ]
+)
+
 STOCK = StructType(
     [StructField("Product", StringType()), StructField("Stock_Quantity", LongType())]
 )

@@ -39,3 +39,8 @@ def read_sale_messages(spark: SparkSession, folder: str) -> DataFrame:
 def read_stock_levels(spark: SparkSession, folder: str) -> DataFrame:
     """The stock table as stored: product and opening level, possibly dirty."""
     return _read(spark, folder, "stock_levels", schemas.STOCK_LEVELS)
+
+
+def read_stock_movements(spark: SparkSession, folder: str) -> DataFrame:
+    """Dated movements of goods into stock and back, possibly booked twice."""
+    return _read(spark, folder, "stock_movements", schemas.STOCK_MOVEMENTS)

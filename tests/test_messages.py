@@ -52,6 +52,9 @@ CASES = [
     ("price as text", variant(Each_Price="11.99"), "bad_value"),
     ("product as number", variant(Product=12), "bad_value"),
     ("other date form", variant(Sale_Date="01/05/19 09:30"), "bad_value"),
+    ("year 0000", variant(Sale_Date="0000-01-01 00:00:00"), "bad_value"),
+    ("price not a number", variant(Each_Price=float("nan")), "malformed"),
+    ("extra key not a number", variant(Till=float("inf")), "malformed"),
     ("impossible date", variant(Sale_Date="2019-02-30 09:30:00"), "bad_value"),
     ("truncated", variant()[:40], "malformed"),
     ("not json", b"heartbeat 1", "malformed"),
@@ -117,17 +120,21 @@ FIELD_VALUES = {
     "Sale_ID": [1001, 2**63 - 1, 2**63, -4, 2.0, "1001", None, True],
     "Product": ["Earbuds", "Café", "", 12, None, ["x"]],
     "Quantity_Sold": [2, 2**31 - 1, 2**31, 2.0, "2", None, False],
-    "Each_Price": [11.99, 12, 0.015, "11.99", None, 1e12],
+    "Each_Price": [11.99, 12, 0.015, "11.99", None, 1e12, float("nan")],
     "Sale_Date": ["2019-01-05 09:30:00", "2019-02-29 09:30:00", "01/05/19 09:30", "2019-1-05 09:30:00", 20190105, None],
     "Sales": [23.98, 23.980000000000004, 24, "23.98", None],
 }
 
 
+def no_json(name):
+    raise ValueError(f"{name} is no JSON")
+
+
 def python_outcome(value):
     if value is None or len(value) == 0:
         return "empty"
     try:
-        body = json.loads(value.decode("utf-8"))
+        body = json.loads(value.decode("utf-8"), parse_constant=no_json)
     except (UnicodeDecodeError, ValueError):
         return "malformed"
     if not isinstance(body, dict):
