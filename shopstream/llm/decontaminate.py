@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopstream.llm.storage import without_ids
 from shopstream.llm.text import flat_bytes, slices, word_bounds
 
 #: Items searched for in one pass over the documents; their index takes about 35 MB.
@@ -109,6 +110,29 @@ def index_items(items: list[int], texts: list[bytes], words: int, radius: int) -
     return BenchmarkIndex([items[i] for i in kept], [Counter(h.tolist()) for h in own], np.array([len(h) for h in own]), prints, near, known, maybe)
 
 
+def short_items(items: list[int], texts: list[bytes], words: int) -> dict[int, dict[int, list[int]]]:
+    """Items of fewer than ``words`` words: by their number of words, the hash of the whole sequence and the items that it stands for."""
+    found: dict[int, dict[int, list[int]]] = {}
+    data, bounds = flat_bytes(pa.array(texts, pa.binary()))
+    for n in range(1, words):
+        hashes, first = shingles(data, bounds, n)
+        # A single run of n words is the whole item.
+        for i in np.flatnonzero(np.diff(first) == 1).tolist():
+            found.setdefault(n, {}).setdefault(int(hashes[first[i]]), []).append(items[i])
+    return found
+
+
+def exact_matches(data: np.ndarray, bounds: np.ndarray, short: dict[int, dict[int, list[int]]]) -> Iterator[tuple[int, int, int]]:
+    """Text, item and first word of each short item's first occurrence in a text."""
+    for n, by_hash in short.items():
+        hashes, first = shingles(data, bounds, n)
+        at = np.flatnonzero(np.isin(hashes, np.array(list(by_hash), np.uint64)))
+        row = np.searchsorted(first, at, side="right") - 1
+        _, once = np.unique(np.stack([row.astype(np.uint64), hashes[at]]), axis=1, return_index=True)
+        for r, place in zip(row[once].tolist(), at[once].tolist()):
+            yield from ((r, item, place - int(first[r])) for item in by_hash[int(hashes[place])])
+
+
 def matches(hashes: np.ndarray, hit: np.ndarray, index: BenchmarkIndex, radius: int, similarity: float) -> dict[int, tuple[float, int]]:
     """Items found in one document: position in the index to best similarity and the window's first word."""
     found: dict[int, tuple[float, int]] = {}
@@ -147,8 +171,8 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, words: int = 5,
     ``docs`` has ``doc_id, text`` and ``benchmark`` has ``item_id, text``; other columns
     are ignored. One row for each item found in a row of ``docs``, at its most
     similar place. Letter case, punctuation and spacing do not count. Null and empty
-    texts match nothing, and items of fewer than ``words`` words are too short
-    to tell a copy from common speech, so they are not searched for. Repeated items are each reported.
+    texts match nothing. Items of fewer than ``words`` words have no shingle to compare, so only
+    the exact sequence of their words counts. Repeated items are each reported.
 
     The benchmark is searched for in blocks of about 1,024 items, one pass over the documents each.
     """
@@ -160,18 +184,23 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, words: int = 5,
     found = spark.createDataFrame([], schema)
     for block in range(blocks):
         table = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).orderBy("item_id", "text").toArrow()
-        index = index_items(table["item_id"].to_pylist(), table["text"].to_pylist(), words, radius)
-        if index is None:
+        listed = table["item_id"].to_pylist(), table["text"].to_pylist()
+        index, short = index_items(*listed, words, radius), short_items(*listed, words)
+        if index is None and not short:
             continue
-        sent = spark.sparkContext.broadcast(index)
+        sent = spark.sparkContext.broadcast((index, short))
 
         def searched(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
-            index = sent.value
+            index, short = sent.value
             for batch in batches:
                 rows = []
                 for part in slices(batch, 1):
                     ids = part.column(0)
-                    hashes, first = shingles(*flat_bytes(part.column(1)), words)
+                    data, bounds = flat_bytes(part.column(1))
+                    rows += [(ids[row].as_py(), item, 1.0, word) for row, item, word in exact_matches(data, bounds, short)]
+                    if index is None:
+                        continue
+                    hashes, first = shingles(data, bounds, words)
                     hit = index.maybe[hashes >> np.uint64(44)]
                     at = np.flatnonzero(hit)
                     hit[at] = np.isin(hashes[at], index.known)
@@ -188,5 +217,4 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, words: int = 5,
 
 def without_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Drop the documents that hold a benchmark item; all columns stay as they are."""
-    found = find_benchmark_items(docs, benchmark).select(F.col("doc_id").alias("_found")).distinct()
-    return docs.join(found, docs["doc_id"] == F.col("_found"), "left_anti")
+    return without_ids(docs, find_benchmark_items(docs, benchmark))

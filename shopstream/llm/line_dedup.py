@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopstream.llm.storage import stored
+
 #: After a line break, after the spaces behind a sentence, and after full-width marks, which no space follows.
 _CUTS = r"""(?<=\n)|(?<=[ \t])(?=\S)(?<=[.!?\u2026]["'\u201d\u2019\u00bb)]?[ \t]{1,4})|(?<=[\u3002\uff01\uff1f])(?=[^\n])"""
 
@@ -21,11 +23,15 @@ def _pieces() -> F.Column:
     return F.split("text", _CUTS)
 
 
-def _windows(docs: DataFrame, pieces: int, words: int) -> DataFrame:
-    """``doc_id``, the numbers of the window's first and last piece, from 1, and ``key``, a hash of its filled pieces in 96 bits."""
+def _hashed_pieces(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``pieces``: the number, from 1, the hash and the words of each filled piece."""
     bare = F.transform(_pieces(), lambda x: F.trim(F.rtrim(x, F.lit("\n"))))
     numbered = F.transform(bare, lambda x, i: F.struct((i + 1).alias("piece"), F.xxhash64(x).alias("hash"), F.size(F.split(x, r"\s+")).alias("words")))
-    filled = docs.select("doc_id", F.filter(numbered, lambda x: x["hash"] != F.xxhash64(F.lit(""))).alias("pieces"))
+    return docs.select("doc_id", F.filter(numbered, lambda x: x["hash"] != F.xxhash64(F.lit(""))).alias("pieces"))
+
+
+def _windows(filled: DataFrame, pieces: int, words: int) -> DataFrame:
+    """``doc_id``, the numbers of the window's first and last piece, and ``key``, a hash of its filled pieces in 96 bits."""
 
     def window(first: F.Column, i: F.Column) -> F.Column:
         last, hashes, length = first["piece"], [first["hash"]], first["words"]
@@ -41,9 +47,12 @@ def _windows(docs: DataFrame, pieces: int, words: int) -> DataFrame:
 
 def repeated_pieces(docs: DataFrame, pieces: int = 3, words: int = 50) -> DataFrame:
     """Pieces that later occurrences of repeated windows cover: ``doc_id`` and ``covered``, their numbers from 1."""
-    windows = _windows(docs, pieces, words)
+    # Texts are cut and hashed once, which takes longer than all the rest.
+    windows = _windows(stored(_hashed_pieces(docs), "pieces"), pieces, words)
     place = F.struct("doc_id", "piece", "last")
     first = windows.groupBy("key").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").select("key", "first")
+    # Read from a table, a window that occurs very often can be split over several tasks of the join.
+    first = stored(first, "first-windows")
     later = windows.join(first, "key").where(place != F.col("first"))
     covered = later.select("doc_id", "first", F.explode(F.sequence("piece", "last")).alias("piece"))
     # An occurrence may overlap the first one, as in a line repeated many times; the first one stays whole.

@@ -143,9 +143,9 @@ def text_evidence(docs: DataFrame, odds: np.ndarray) -> DataFrame:
     return texts.mapInArrow(scored, "doc_id bigint, host string, path string, evidence double")
 
 
-def _shrunk(groups: DataFrame, mean: F.Column) -> F.Column:
+def _shrunk(good: F.Column, n: F.Column, weight: float, mean: F.Column) -> F.Column:
     """A group's share of good documents, drawn towards ``mean`` as if by ``weight`` more documents."""
-    return (F.col("good") + F.col("weight") * mean) / (F.col("n") + F.col("weight"))
+    return (good + weight * mean) / (n + weight)
 
 
 def _weight(groups: DataFrame, overall: float) -> float:
@@ -178,11 +178,13 @@ def judge_quality(docs: DataFrame, labels: DataFrame, keep: float = 0.5) -> Data
     hosts = paths.groupBy("host").agg(F.sum("good").alias("good"), F.sum("n").alias("n"))
     total = paths.agg(F.sum("good").alias("good"), F.sum("n").alias("n")).first()
     overall = (total["good"] or 0.0) / (total["n"] or 1)
-    hosts = hosts.withColumn("weight", F.lit(_weight(hosts, overall)))
-    hosts = hosts.select(F.col("host").alias("_host"), _shrunk(hosts, F.lit(overall)).alias("of_host"))
-    paths = paths.withColumn("weight", F.lit(_weight(paths, overall))).join(hosts, F.col("host").eqNullSafe(F.col("_host")))
-    sites = paths.select(F.col("host").alias("_host"), F.col("path").alias("_path"), _shrunk(paths, F.col("of_host")).alias("site"))
-    judged = scored.join(sites, F.col("host").eqNullSafe(F.col("_host")) & F.col("path").eqNullSafe(F.col("_path"))).drop("_host", "_path")
+    of_host, of_path = _weight(hosts, overall), _weight(paths, overall)
+    hosts = hosts.select(F.col("host").alias("_host"), F.col("good").alias("host_good"), F.col("n").alias("host_n"))
+    sites = paths.join(hosts, F.col("host").eqNullSafe(F.col("_host"))).select("_host", F.col("path").alias("_path"), "good", "n", "host_good", "host_n")
+    judged = scored.join(sites, F.col("host").eqNullSafe(F.col("_host")) & F.col("path").eqNullSafe(F.col("_path")))
+    # A document's own evidence counts once: its site tells only what the others there do.
+    host = _shrunk(F.col("host_good") - likely, F.col("host_n") - 1, of_host, F.lit(overall))
+    judged = judged.select("doc_id", "host", "path", "evidence", _shrunk(F.col("good") - likely, F.col("n") - 1, of_path, host).alias("site"))
     site = F.greatest(F.lit(1e-6), F.least(F.lit(1 - 1e-6), F.col("site")))
     # The text's constant was learned at the overall share, so the site adds how far it departs from that.
     usual = float(np.clip(overall, 1e-6, 1 - 1e-6))

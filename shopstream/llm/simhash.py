@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopstream.llm.components import connected_components, smallest_connected
-from shopstream.llm.storage import stored
+from shopstream.llm.storage import stored, without_ids
 from shopstream.llm.text import word_blocks
 
 BITS = 64
@@ -188,5 +188,4 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int =
 
 def without_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """Keep the document with the smallest ``doc_id`` of each group; all columns stay as they are."""
-    extra = near_duplicates(docs, shingle_words, max_distance).where("doc_id <> component_id").select(F.col("doc_id").alias("_extra"))
-    return docs.join(extra.distinct(), docs["doc_id"] == F.col("_extra"), "left_anti")
+    return without_ids(docs, near_duplicates(docs, shingle_words, max_distance).where("doc_id <> component_id"))

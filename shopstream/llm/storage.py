@@ -23,6 +23,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Drop the rows whose ``doc_id`` is in ``ids``. All columns stay as they are, whatever their names; rows without an id stay too."""
+    return docs.join(ids.select("doc_id").distinct(), "doc_id", "left_anti").select([f"`{c}`" for c in docs.columns])
+
+
 def file_system(uri: str) -> tuple[fs.FileSystem, str]:
     """The file system and path for a URI or a plain path."""
     if not re.match(r"[a-zA-Z][\w+.-]*:", uri):

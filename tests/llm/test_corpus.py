@@ -329,3 +329,24 @@ def test_pipeline(spark, data_root):
         docs = stage(spark, docs, folder)
         assert docs.columns == columns.columns
     assert 0 < corpus_pipeline.run(spark, folder).count()
+
+
+def test_short_benchmark_items_match_word_for_word(spark):
+    items = [(1, "Who wrote it?"), (2, "Paris"), (3, "one two three four"), (4, "?"), (5, "who WROTE it")]
+    texts = ["They ask: who wrote it, and who wrote it first.", "who it wrote", "in paris; one two three, four", "one two three", None, ""]
+    benchmark = spark.createDataFrame(items, "item_id bigint, text string")
+    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id bigint, text string, _found string")
+    found = {tuple(r) for r in decontaminate.find_benchmark_items(docs, benchmark).collect()}
+    assert found == {(0, 1, 1.0, 2), (0, 5, 1.0, 2), (2, 2, 1.0, 1), (2, 3, 1.0, 2)}
+    kept = decontaminate.without_benchmark_items(docs, benchmark)
+    assert {r["doc_id"] for r in kept.collect()} == {1, 3, 4, 5} and kept.columns == docs.columns
+
+
+def test_a_lone_document_says_nothing_about_its_own_site(spark):
+    """Made-up sites: the only document of a site gets the share that all documents have."""
+    good, bad = "clear helpful words here", "spam cheap pills now"
+    rows = [(i, good if i % 2 else bad, "big", None) for i in range(60)] + [(100, good, "lone", "a"), (101, bad, "other", "b")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, host string, path string")
+    labels = spark.createDataFrame([(i, bool(i % 2)) for i in range(60)], "doc_id bigint, good boolean")
+    site = {r["doc_id"]: r["site"] for r in quality.judge_quality(docs, labels).collect()}
+    assert site[100] == pytest.approx(site[101]) and len(site) == 62
