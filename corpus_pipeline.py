@@ -11,14 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream.llm import decontaminate, jobs, language, mixing, simhash
-from shopstream.llm.storage import stored
+from shopstream.llm.storage import stored, without_ids
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop documents without a known language; those in several known ones stay, however even their shares."""
     unclear = language.predict(docs, language.train(docs)).where(F.col("lang_pred") == language.UNKNOWN)
-    unclear = unclear.select(F.col("doc_id").alias("_unclear")).distinct()
-    return docs.join(unclear, docs["doc_id"] == F.col("_unclear"), "left_anti")
+    return without_ids(docs, unclear)
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
