@@ -283,14 +283,15 @@ def align_texts(docs: DataFrame, byte_level_file: str, piece_file: str) -> DataF
                 digests.append(hashlib.sha256(text[:-1]).hexdigest() if text else "")
             pairs, pair_of = np.unique(found.ids[0][found.links[0]] << 32 | found.ids[1][found.links[1]], return_inverse=True)
             count = np.bincount(pair_of, times[link_word], len(pairs)).astype(np.int64)
-            arrays = [np.stack([_text_sums(used, x) for x in facts], axis=1).ravel(), used.starts, word.astype(np.int32), _starts(facts[3]), pair_of.astype(np.int32)]
+            # Sizes take less room than places, as most are small.
+            arrays = [np.stack([_text_sums(used, x) for x in facts], axis=1).ravel(), *(x.astype(np.int32) for x in (sizes, word, facts[3], pair_of))]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([block]), pa.array([batch.column(0).to_pylist()], pa.list_(pa.int64())), pa.array([digests]), *(pa.array([x.tobytes()], pa.binary()) for x in arrays), pa.array([pairs]), pa.array([count])],
-                ["block", "doc_ids", "digests", "facts", "text_starts", "words", "word_starts", "links", "pairs", "counts"],
+                ["block", "doc_ids", "digests", "facts", "text_sizes", "words", "word_sizes", "links", "pairs", "counts"],
             )
             block += 1
 
-    schema = "block bigint, doc_ids array<bigint>, digests array<string>, facts binary, text_starts binary, words binary, word_starts binary, links binary, pairs array<bigint>, counts array<bigint>"
+    schema = "block bigint, doc_ids array<bigint>, digests array<string>, facts binary, text_sizes binary, words binary, word_sizes binary, links binary, pairs array<bigint>, counts array<bigint>"
     blocks = stored(docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(aligned, schema), "alignments")
     counted = blocks.select(F.explode(F.arrays_zip("pairs", "counts")).alias("x")).groupBy(F.col("x.pairs").alias("pair")).agg(F.sum("x.counts").alias("count"))
     counted = stored(counted.where("count > 0"), "pair-counts")
@@ -304,8 +305,8 @@ def align_texts(docs: DataFrame, byte_level_file: str, piece_file: str) -> DataF
         row = block.drop_columns(["pairs"]).to_pylist()[0]
         per_pair = np.zeros((2, len(keys)), np.int64)
         per_pair[:, np.searchsorted(keys, usual["pair"].to_numpy())] = usual["best"].to_numpy(), usual["count"].to_numpy()
-        links = Csr(np.frombuffer(row["word_starts"], np.int64), np.frombuffer(row["links"], np.int32))
-        texts = Csr(np.frombuffer(row["text_starts"], np.int64), np.frombuffer(row["words"], np.int32))
+        links = Csr(_starts(np.frombuffer(row["word_sizes"], np.int32)), np.frombuffer(row["links"], np.int32))
+        texts = Csr(_starts(np.frombuffer(row["text_sizes"], np.int32)), np.frombuffer(row["words"], np.int32))
         facts = np.frombuffer(row["facts"], np.int64).reshape(-1, 5)
         sums = [_text_sums(texts, _text_sums(links, x)) for x in per_pair]
         return pa.table([pa.array(row["doc_ids"], pa.int64()), *facts.T, *sums, pa.array(row["digests"], pa.string())], names)

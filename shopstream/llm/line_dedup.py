@@ -23,10 +23,16 @@ def _pieces() -> F.Column:
     return F.split("text", _CUTS)
 
 
+def _words(text: F.Column) -> F.Column:
+    """Words between white space. Where only single spaces part them, counting those is much faster than splitting."""
+    spaces = F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit("")))
+    return F.when(text.rlike(r"[\t\n\x0b\f\r]|  "), F.size(F.split(text, r"\s+"))).otherwise(spaces + 1)
+
+
 def _hashed_pieces(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``pieces``: the number, from 1, the hash and the words of each filled piece."""
     bare = F.transform(_pieces(), lambda x: F.trim(F.rtrim(x, F.lit("\n"))))
-    numbered = F.transform(bare, lambda x, i: F.struct((i + 1).alias("piece"), F.xxhash64(x).alias("hash"), F.size(F.split(x, r"\s+")).alias("words")))
+    numbered = F.transform(bare, lambda x, i: F.struct((i + 1).alias("piece"), F.xxhash64(x).alias("hash"), _words(x).alias("words")))
     return docs.select("doc_id", F.filter(numbered, lambda x: x["hash"] != F.xxhash64(F.lit(""))).alias("pieces"))
 
 
