@@ -155,21 +155,6 @@ def profile_columns(df: DataFrame, approximate: bool = False) -> DataFrame:
     )
 
 
-def approx_distinct(df: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct non-null values per column (HyperLogLog++), one pass.
-
-    The columns are stacked into ``(Column, Value)`` and each column keeps one
-    sketch, so the aggregation buffer stays a single sketch per group however
-    many columns there are.
-    """
-    names = df.columns
-    as_text = df.select(*[F.col(c).cast("string").alias(c) for c in names])
-    long = _unpivot(as_text, names, "Column", "Value")
-    return long.groupBy("Column").agg(
-        F.approx_count_distinct("Value", rsd).cast("bigint").alias("Approx_Distinct")
-    )
-
-
 def _stats_rows(row: DataFrame, structs: list[Column]) -> DataFrame:
     return row.select(F.inline(F.array(*structs)))
 

@@ -126,10 +126,6 @@ def raw_profile_columns(spark: SparkSession, tables: str) -> DataFrame:
     return profile.profile_columns(_exports(spark, tables))
 
 
-def approx_raw_distinct(spark: SparkSession, tables: str) -> DataFrame:
-    return profile.approx_distinct(_exports(spark, tables))
-
-
 def _non_blank_lines(spark: SparkSession, tables: str) -> DataFrame:
     return cleaning.drop_blank_rows(cleaning.export_lines(_exports(spark, tables)))
 

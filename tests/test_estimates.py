@@ -14,7 +14,7 @@ import pytest
 from shopstream import schemas
 from shopstream.operators.forecast import forecast_units
 from shopstream.operators.sales import to_fact
-from shopstream.plans import backfill, exports, history, live, stock
+from shopstream.plans import backfill, exports, history, live, stock, sketches
 from shopstream.session import use_wall_clock
 
 
@@ -25,7 +25,7 @@ def tables(request, data_root):
 
 def test_approx_raw_distinct_within_five_percent(spark, tables):
     exact = pd.read_parquet(f"{tables}/pos_exports.parquet")
-    got = {r.Column: r.Approx_Distinct for r in exports.approx_raw_distinct(spark, tables).collect()}
+    got = {r.Column: r.Approx_Distinct for r in sketches.approx_raw_distinct(spark, tables).collect()}
     assert set(got) == set(exact.columns)
     for column in exact.columns:
         n = exact[column].dropna().nunique()
