@@ -14,11 +14,14 @@ training job can read the records in any order.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import zip_longest
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +36,10 @@ from shopstream.llm.text import slices, word_blocks
 NO_ID = -(1 << 63)
 #: A worker remembers the tokens of up to twice as many words, in about 200 MB.
 KNOWN_WORDS = 500_000
+#: A word, one to a line, of Latin letters between punctuation: the word, what stands before, the letters, what follows. An apostrophe
+#: before letters may belong to them, and ``<`` may begin a special token, so neither is parted from what follows. ``İ`` is left out, as its lower case is a letter and an accent.
+_LATIN = rb"(?:[A-Za-z]++|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf]|\xc4[\x80-\xaf\xb1-\xbf]|[\xc5-\xc8][\x80-\xbf])++"
+PARTS = re.compile(rb"^(([!-&(-/:;=>?@\[-`{-~]*)(" + _LATIN + rb")([!-/:;=>?@\[-`{-~]*))$", re.MULTILINE)
 
 
 def masked_crc(data: bytes) -> int:
@@ -75,6 +82,8 @@ class WordEncoder:
     """Encodes texts as token ids, word by word, and remembers the words it has seen.
 
     The vocabulary must split at white space and drop it, so that a word's tokens do not depend on its neighbours.
+    If it also ignores case and parts letters from punctuation, ``(Word).`` is put together from ``(``, ``word`` and ``).``,
+    which are far fewer than the words as written.
     """
 
     def __init__(self, vocabulary: str, width: int):
@@ -87,22 +96,60 @@ class WordEncoder:
         self.older: dict[bytes, bytes] = {}
         marks = [(c, self._ids(c)) for c in "~^|=+"]
         self.mark, self.mark_id = next(((c, ids[0]) for c, ids in marks if len(ids) == 1), (None, None))
+        self.word_ends = self._word_ends(json.loads(vocabulary)["model"].get("end_of_word_suffix"))
+
+    def _word_ends(self, suffix: str | None) -> np.ndarray | None:
+        """Which ids end a run of letters; None if words cannot be put together from their parts."""
+        normal, parted, added = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer, self.tokenizer.get_added_tokens_decoder()
+        if not suffix or not normal or not parted or normal.normalize_str(ascii_uppercase) != ascii_lowercase:
+            return None
+        if [x for x, _ in parted.pre_tokenize_str("(ab.,")] != ["(", "ab", ".,"] or any(x.content[:1] != "<" for x in added.values()):
+            return None
+        ends = np.zeros(max(self.tokenizer.get_vocab().values()) + 1, bool)
+        ends[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
+        return ends
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
+    def _remember(self, words: list[bytes], ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
+        data, width = ids.astype(self.kind).tobytes(), self.kind.itemsize
+        self.seen.update(zip(words, [data[i:j] for i, j in zip((starts * width).tolist(), (ends * width).tolist())], strict=True))
+
     def _encode_words(self, words: list[bytes]) -> None:
         """Encode many words in one call, with a mark of one token between them; words that hold the mark go alone."""
         alone = [w for w in words if self.mark is None or self.mark.encode() in w]
         self.seen.update((w, np.array(self._ids(w.decode()), self.kind).tobytes()) for w in alone)
         words = [w for w in words if w not in self.seen]
-        if not words:
-            return
-        ids = np.array(self._ids(f" {self.mark} ".join([*(w.decode() for w in words), ""])))
-        ends = np.flatnonzero(ids == self.mark_id)
-        data, width = ids.astype(self.kind).tobytes(), self.kind.itemsize
-        starts = np.concatenate([[0], ends[:-1] + 1]) * width
-        self.seen.update(zip(words, [data[i:j] for i, j in zip(starts.tolist(), (ends * width).tolist())], strict=True))
+        if words:
+            ids = np.array(self._ids(f" {self.mark} ".join([*(w.decode() for w in words), ""])))
+            ends = np.flatnonzero(ids == self.mark_id)
+            self._remember(words, ids, np.concatenate([[0], ends[:-1] + 1]), ends)
+
+    def _encode_letters(self, words: list[bytes]) -> None:
+        """Encode many runs of letters in one call; the ids themselves tell where each ends."""
+        ids = np.array(self._ids(b" ".join(words).decode()))
+        ends = np.flatnonzero(self.word_ends[ids]) + 1
+        self._remember(words, ids, np.concatenate([[0], ends[:-1]]), ends)
+
+    def _learn(self, words: list[bytes]) -> None:
+        """Add words to those seen."""
+        parts, whole = [], set(words)
+        if self.word_ends is not None:
+            # Without a letter from another alphabet, lower case is the same before and after accents are joined.
+            parts = [(w, head, core.lower() if core.isascii() else core, tail) for w, head, core, tail in PARTS.findall(b"\n".join(words))]
+        if parts:
+            parted, heads, letters, tails = zip(*parts)
+            whole = whole.difference(parted).union(heads, tails) - {b""}
+            self._encode_new(self._encode_letters, set(letters))
+        self._encode_new(self._encode_words, whole)
+        seen = self.seen
+        seen[b""] = b""
+        seen.update([(word, seen[head] + seen[core] + seen[tail]) for word, head, core, tail in parts])
+
+    def _encode_new(self, encode: Callable[[list[bytes]], None], words: set[bytes]) -> None:
+        if words := list(words.difference(self.seen)):
+            encode(words)
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The token ids of each text, one after the other in ``width`` bytes each."""
@@ -115,8 +162,8 @@ class WordEncoder:
             known = self.older.keys() & new
             self.seen.update((w, self.older[w]) for w in known)
             new = list(new - known)
-            for first in range(0, len(new), 2000):
-                self._encode_words(new[first : first + 2000])
+            for first in range(0, len(new), 5000):
+                self._learn(new[first : first + 5000])
             for ids, words in zip(out, block):
                 ids.append(b"".join([self.seen[w] for w in words]))
         return [b"".join(x) for x in out]

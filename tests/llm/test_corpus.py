@@ -217,6 +217,19 @@ def test_token_files_hold_every_token(spark, tmp_path):
         records.read_record(stream)
 
 
+def test_words_put_together_from_parts_have_the_tokens_of_the_whole_text():
+    from tokenizers import Tokenizer
+
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    draw = random.Random(21)
+    pieces = ["'", "''", "s", "S", "LL", "re", "don", "Été", "H\u0331", "e\u0301", "\u0338", "=", "(", ").", "<|endoftext|>", "<|ENDOFTEXT|>", "<", "~", "7", "İ", "ß", "Ω", "日本", "\u00a0", "&&&", "_"]
+    texts = [" ".join("".join(draw.choices(pieces, k=draw.randint(1, 5))) for _ in range(40)) for _ in range(300)]
+    tokenizer, encoder = Tokenizer.from_file(file), records.WordEncoder(open(file, encoding="utf-8").read(), 2)
+    assert encoder.word_ends is not None
+    got = encoder.encode([text.encode() for text in texts])
+    assert [np.frombuffer(ids, "<u2").tolist() for ids in got] == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+
+
 def test_languages_of_held_out_texts(spark):
     draw = random.Random(7)
     alphabets = {"xx": "abcdeo", "yy": "fghijou", "zz": "klmnpqa"}
