@@ -5,6 +5,9 @@ dimensions, cut into cells at shifted quantiles. Vectors with a large inner
 product tend to lie near each other on some of the curves. The curve is
 cut into key ranges of about equal size; a query is compared with its own
 range and the two beside it, and the best of all curves are merged.
+
+How many curves and ranges that takes depends on the vectors: clustered ones need few comparisons, evenly spread ones
+many. Both numbers are chosen by the recall they reach on a sample.
 """
 
 from __future__ import annotations
@@ -19,8 +22,8 @@ from pyspark.sql import functions as F
 
 #: Vectors, and queries, compared in one task at once; a key range that holds or is asked by more is dealt over several tasks.
 GROUP_ROWS = 8192
-#: A key range holds so many vectors at least: among few, the nearest ones are hardly nearer than the rest.
-RANGE_ROWS = 400
+#: Rows of the sample whose nearest ones are looked up to measure recall.
+TRIED_ROWS = 500
 DIMENSIONS, CELL_BITS = 8, 3
 
 
@@ -83,14 +86,44 @@ def fit_curves(sample: np.ndarray, longest: float, curves: int, ranges: int, see
         for i, x in enumerate((placed @ directions[curve]).T):
             limits[curve, i] = np.quantile(x, (np.arange(1, cells) + draw.uniform(-0.5, 0.5)) / cells)
     fitted = Curves(longest, directions, limits, [])
-    levels = np.linspace(0, 1, ranges + 1)[1:-1]
-    cuts = []
-    for curve in range(curves):
-        keys = fitted.keys(curve, sample, False)
-        cut = np.unique(np.quantile(keys, levels, method="lower").astype(np.uint64))
-        # A key that many vectors share is one limit, not several: a query beside an empty range would miss the next filled one.
-        cuts.append(cut[cut > keys.min()])
-    return Curves(longest, directions, limits, cuts)
+    return Curves(longest, directions, limits, [range_limits(fitted.keys(curve, sample, False), ranges) for curve in range(curves)])
+
+
+def range_limits(keys: np.ndarray, ranges: int) -> np.ndarray:
+    """The keys at which a further range begins, so that about equally many rows fall into each."""
+    cut = np.unique(np.quantile(keys, np.linspace(0, 1, ranges + 1)[1:-1], method="lower").astype(np.uint64))
+    # A key that many vectors share is one limit, not several: a query beside an empty range would miss the next filled one.
+    return cut[cut > keys.min()]
+
+
+def choose_curves(sample: np.ndarray, longest: float, k: int, recall: float, most_curves: int, most_ranges: int, seed: int) -> Curves:
+    """The curves and key ranges that find ``recall`` of the sample's ``k`` nearest with the fewest comparisons.
+
+    In a larger table the ``k`` nearest are nearer than in its sample, and so more easily found. If no choice
+    finds enough, the one that finds most is taken.
+    """
+    every = fit_curves(sample, longest, most_curves, 1, seed)
+    tried = np.unique(np.linspace(0, len(sample) - 1, TRIED_ROWS).astype(np.int64))
+    product = sample[tried] @ sample.T
+    product[np.arange(len(tried)), tried] = -np.inf
+    k = max(1, min(k, len(sample) - 1))
+    near = np.argpartition(-product, k - 1, axis=1)[:, :k]
+    keys = [(every.keys(curve, sample, False), every.keys(curve, sample[tried], True)) for curve in range(most_curves)]
+    choices, ranges = [], most_ranges
+    while ranges == most_ranges or ranges >= 8:
+        found, work, cuts = np.zeros(near.shape, bool), 0.0, []
+        for key, own in keys:
+            cuts.append(range_limits(key, ranges))
+            part, own = (np.searchsorted(cuts[-1], x, side="right") for x in (key, own))
+            found |= np.abs(part[near] - own[:, None]) <= 1
+            rows = np.pad(np.bincount(part, minlength=len(cuts[-1]) + 1), 1)
+            work += (rows[own] + rows[own + 1] + rows[own + 2]).mean()
+            if found.mean() >= recall:
+                break
+        choices.append((-min(found.mean(), recall), work, len(choices), cuts))
+        ranges //= 2
+    cuts = min(choices)[-1]
+    return Curves(longest, every.directions[: len(cuts)], every.limits[: len(cuts)], cuts)
 
 
 def _spread(ids: np.ndarray) -> np.ndarray:
@@ -129,7 +162,7 @@ def best_pairs(queries: np.ndarray, query_ids: np.ndarray, others: np.ndarray, o
     return tuple(np.concatenate(x) for x in zip(*out))
 
 
-def nearest(vectors: DataFrame, queries: str, k: int = 20, curves: int = 24, most_ranges: int = 64, sample_rows: int = 20_000, seed: int = 3) -> DataFrame:
+def nearest(vectors: DataFrame, queries: str, k: int = 20, recall: float = 0.92, most_curves: int = 24, most_ranges: int = 1024, sample_rows: int = 20_000, seed: int = 3) -> DataFrame:
     """Find the ``k`` vectors with the largest inner product for each query.
 
     ``vectors`` has ``vec_id`` and ``embedding`` (an array of floats or doubles); other columns are ignored. ``queries`` is an
@@ -140,9 +173,8 @@ def nearest(vectors: DataFrame, queries: str, k: int = 20, curves: int = 24, mos
     whose length differs from the most common one (ties: the longest). Rows that repeat a ``vec_id`` count once, with their best product. Without
     vectors there are no rows.
 
-    Curves are fitted on about ``sample_rows`` vectors; all vectors are indexed. A curve has up to ``most_ranges`` key ranges of
-    at least ``RANGE_ROWS`` rows. A query meets three of them on each curve, a fixed share of a large table, so recall
-    holds as the table grows. More curves or fewer ranges raise recall and work.
+    Curves are fitted on about ``sample_rows`` vectors, which also decide how many curves and key ranges reach ``recall``; all vectors are
+    indexed. A query meets three ranges on each curve, a fixed share of a large table, so recall holds as the table grows.
     """
     spark = vectors.sparkSession
     double = dict(vectors.dtypes)["embedding"] == "array<double>"
@@ -156,12 +188,14 @@ def nearest(vectors: DataFrame, queries: str, k: int = 20, curves: int = 24, mos
     if common is None:
         return spark.createDataFrame([], schema)
     usable = usable.where(F.size("embedding") == common["size"]).select("vec_id", "embedding", F.expr(queries).alias("asked"))
-    ranges = max(1, min(most_ranges, common["n"] // RANGE_ROWS))
     share = min(1.0, sample_rows / common["n"])
     sample = usable.where((F.pmod(F.xxhash64("vec_id"), F.lit(1 << 20)) < share * (1 << 20))).select("embedding").toArrow()["embedding"]
     if len(sample) == 0:
         sample = usable.select("embedding").limit(1).toArrow()["embedding"]
-    fitted = fit_curves(sample.combine_chunks().flatten().to_numpy().reshape(len(sample), -1).astype(np.float64), common["longest"], curves, ranges, seed)
+    sample = sample.combine_chunks().flatten().to_numpy().reshape(len(sample), -1).astype(np.float64)
+    # Even at either end of a curve, where a query meets two ranges, these hold more than ``k`` vectors.
+    fitted = choose_curves(sample, common["longest"], k, recall, most_curves, max(1, min(most_ranges, common["n"] // (2 * k))), seed)
+    curves, ranges = len(fitted.ranges), max(map(len, fitted.ranges)) + 1
     index = spark.sparkContext.broadcast(fitted)
 
     def unpacked(batch: pa.RecordBatch) -> np.ndarray:

@@ -119,7 +119,7 @@ def test_queries_of_a_crowded_range_are_dealt_in_blocks(monkeypatch, spark, tmp_
     draw = np.random.default_rng(13)
     vectors = draw.normal(size=(700, 8)).astype(np.float32)
     table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<float>")
-    got = neighbours.nearest(table, "vec_id % 2 = 0", k=3, curves=2, most_ranges=1).collect()
+    got = neighbours.nearest(table, "vec_id % 2 = 0", k=3, most_ranges=1).collect()
     exact = vectors.astype(float) @ vectors.astype(float).T
     np.fill_diagonal(exact, -np.inf)
     best = np.argsort(-exact, axis=1)[:, :3]
@@ -128,6 +128,28 @@ def test_queries_of_a_crowded_range_are_dealt_in_blocks(monkeypatch, spark, tmp_
     assert len(noted_sizes) and noted_sizes.max() <= 2 * 64
 
 
+@pytest.mark.parametrize(("clusters", "most_work"), [(None, 1.0), (300, 0.1)])
+def test_curves_find_the_nearest_with_fewer_comparisons_than_all_pairs(clusters, most_work):
+    """Curves are chosen on a sample and judged on all vectors."""
+    draw = np.random.default_rng(17)
+    vectors = draw.normal(size=(30_000, 48))
+    if clusters:
+        vectors = 0.1 * vectors + draw.normal(size=(clusters, 48))[draw.integers(0, clusters, len(vectors))]
+    longest = np.linalg.norm(vectors, axis=1).max()
+    fitted = neighbours.choose_curves(vectors[::2], longest, k=20, recall=0.92, most_curves=24, most_ranges=750, seed=3)
+    asked = np.arange(0, len(vectors), 40)
+    product = vectors[asked] @ vectors.T
+    product[np.arange(len(asked)), asked] = -np.inf
+    best = np.argsort(-product, axis=1)[:, :20]
+    found, compared = np.zeros(best.shape, bool), 0
+    for curve in range(len(fitted.ranges)):
+        part, own = fitted.range_of(curve, vectors, False), fitted.range_of(curve, vectors[asked], True)
+        found |= np.abs(part[best] - own[:, None]) <= 1
+        compared += (np.abs(part - own[:, None]) <= 1).sum()
+    assert found.mean() >= 0.9
+    assert compared < most_work * product.size
+
+
 def test_no_key_range_is_empty_beside_a_crowded_key():
     vectors = np.random.default_rng(16).normal(size=(3000, 8))
     vectors[:1000] = vectors[0]
