@@ -120,6 +120,8 @@ def write_crawl(pages: DataFrame, folder: str, least_bytes: int = 100, date: str
     rows = pages.select(F.col("page_id").cast("bigint"), F.col("url").cast("string"), F.coalesce("html", F.lit("")).cast("binary").alias("payload"))
     rows = rows.withColumn("digest", F.sha2("payload", 256)).withColumn("shared", F.when(F.octet_length("payload") >= least_bytes, F.col("digest")))
     first = rows.where("shared is not null").groupBy("shared").agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1").select("shared", "first")
+    # As a table of its own it leaves Spark free to broadcast it while small, and to split a payload with very many copies over several tasks.
+    first = stored(first, "repeated-payloads")
     refers_to = F.when(~F.col("page_id").eqNullSafe(F.col("first")), F.col("first"))
     rows = rows.join(first, "shared", "left").select("page_id", "url", "payload", "digest", refers_to.alias("refers_to"))
 
