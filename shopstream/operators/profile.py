@@ -20,6 +20,9 @@ from shopstream.schemas import EXPORT_COLUMNS, EXPORT_HEADERS
 
 QUARTILES = (0.25, 0.5, 0.75)
 
+#: Values that the sketch of a column keeps count of, and how many of them, the most frequent, are counted exactly.
+TRACKED_VALUES, LISTED_VALUES = 10_000, 100
+
 DESCRIBE_SCHEMA = (
     "Column string, Count bigint, Mean double, Std double, Min double, "
     "P25 double, P50 double, P75 double, Max double"
@@ -74,10 +77,42 @@ def value_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataFra
     shuffle collapses frequent values, so a dominant product or date costs one
     row per partition.
     """
-    names = list(columns or df.columns)
+    return _filled(df, list(columns or df.columns)).groupBy("Column", "Value").agg(F.count(F.lit(1)).cast("bigint").alias("Row_Count"))
+
+
+def _filled(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    """``(Column, Value)`` for every cell that is not null, as text."""
     as_text = df.select(*[F.col(c).cast("string").alias(c) for c in names])
-    long = _unpivot(as_text, names, "Column", "Value").where(F.col("Value").isNotNull())
-    return long.groupBy("Column", "Value").agg(F.count(F.lit(1)).cast("bigint").alias("Row_Count"))
+    return _unpivot(as_text, names, "Column", "Value").where(F.col("Value").isNotNull())
+
+
+def frequent_value_counts(df: DataFrame, k: int) -> DataFrame:
+    """``(Column, Value, Row_Count)`` for some values of every column, among them the ``k`` most frequent and all that tie with these.
+
+    A frequency sketch names candidates in each column, and a second pass counts these exactly, so that only they
+    are shuffled. The sketch also limits how often any other value can occur. Where that is not below the
+    ``k``-th candidate's count, as in a column of nearly unique values, all values of the column are counted.
+    """
+    listed = max(LISTED_VALUES, 2 * k)
+    tracked = max(TRACKED_VALUES, listed)
+    cells = _filled(df, df.columns)
+    sketch = F.expr(f"approx_top_k(Value, {listed}, {tracked})")
+    sketches = cells.groupBy("Column").agg(F.count(F.lit(1)).alias("n"), sketch.alias("top")).collect()
+    if not sketches:
+        return value_counts(df)
+    names = [(row["Column"], value["item"]) for row in sketches for value in row["top"]]
+    candidates = df.sparkSession.createDataFrame(names, "Column string, Value string")
+    counts = cells.join(F.broadcast(candidates), ["Column", "Value"]).groupBy("Column", "Value").agg(F.count(F.lit(1)).alias("Row_Count")).collect()
+    decided = []
+    for row in sketches:
+        found = sorted((c["Row_Count"] for c in counts if c["Column"] == row["Column"]), reverse=True)
+        # Values outside the sketch, or dropped from its answer as uncertain, occur in fewer than 8 of ``tracked`` rows.
+        others = max(8 * row["n"] / tracked, row["top"][-1]["count"] if len(row["top"]) == listed else 0)
+        if len(found) >= k and found[k - 1] > others:
+            decided.append(row["Column"])
+    exact = df.sparkSession.createDataFrame([c for c in counts if c["Column"] in decided], "Column string, Value string, Row_Count bigint")
+    open_columns = [c for c in df.columns if c not in decided]
+    return exact.unionByName(value_counts(df, open_columns)) if open_columns else exact
 
 
 def describe_text(df: DataFrame) -> DataFrame:
@@ -114,7 +149,7 @@ def top_values(df: DataFrame, k: int = 5) -> DataFrame:
     """
     order = Window.partitionBy("Column").orderBy(F.desc("Row_Count"), F.asc("Value"))
     return (
-        value_counts(df)
+        frequent_value_counts(df, k)
         .withColumn("Rank", F.row_number().over(order).cast("int"))
         .where(F.col("Rank") <= k)
         .select("Column", "Value", "Row_Count", "Rank")

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shopstream.operators import quantiles
+from shopstream.operators import profile, quantiles
 from shopstream.plans import sketches
 from shopstream.schemas import POS_EXPORTS
 from shopstream.sinks.serving import ParquetStore
@@ -43,3 +45,30 @@ def test_sketches_read_each_file_once(spark, tmp_path):
         assert (got["product"], got["quantity_ordered"], got["price_each"], got["export_file"]) == (50, 0, files, files)
     kept = sketches.read_parts(spark, store.path("export_sketches"), sketches.SKETCHES)
     assert kept.groupBy("file", "Column").count().where("count > 1").isEmpty()
+
+
+@pytest.mark.parametrize("tracked", [100, 10_000])
+def test_top_values_with_and_without_an_answer_from_the_sketch(monkeypatch, spark, tracked):
+    monkeypatch.setattr(profile, "TRACKED_VALUES", tracked)
+    draw = np.random.default_rng(11)
+    n = 6000
+    columns = {
+        "skewed": [f"p{x}" for x in np.minimum(draw.zipf(1.6, n), 900)],
+        "unique": [str(i) for i in range(n)],
+        "tied": [str(i % 1500) for i in range(n)],
+        "few": [None if i % 3 else "ab"[i % 2] for i in range(n)],
+        "empty": [None] * n,
+    }
+    df = spark.createDataFrame(list(zip(*columns.values())), ", ".join(f"{c} string" for c in columns)).repartition(5)
+    got = sorted((r["Column"], r["Rank"], r["Value"], r["Row_Count"]) for r in profile.top_values(df, 5).collect())
+    expected = []
+    for c, values in columns.items():
+        most = sorted(Counter(v for v in values if v is not None).items(), key=lambda x: (-x[1], x[0]))[:5]
+        expected += [(c, rank, value, count) for rank, (value, count) in enumerate(most, 1)]
+    assert got == sorted(expected)
+
+
+def test_frequent_values_are_counted_without_shuffling_the_others(spark):
+    df = spark.range(50_000).selectExpr("cast(if(id % 2 = 0, id % 14, id) as string) as product")
+    assert profile.frequent_value_counts(df, 5).count() <= profile.LISTED_VALUES
+    assert profile.top_values(spark.createDataFrame([], "a string"), 5).collect() == []
