@@ -35,6 +35,8 @@ from shopstream.llm.text import slices
 WORD_END = re.compile(r"(?<=\S) (?=\S)")
 #: Bytes of text that one block holds, unless a single text is longer.
 BLOCK_BYTES = 2 << 20
+#: A block becomes one row of several megabytes, so few may share a file.
+BLOCKS_PER_FILE = 8
 #: Words encoded in one call, as the library keeps much more than the ids until it returns.
 WORDS_AT_ONCE = 2000
 #: Entries that a matrix product expands at once, and bytes of words aligned at once.
@@ -292,7 +294,7 @@ def align_texts(docs: DataFrame, byte_level_file: str, piece_file: str) -> DataF
             block += 1
 
     schema = "block bigint, doc_ids array<bigint>, digests array<string>, facts binary, text_sizes binary, words binary, word_sizes binary, links binary, pairs array<bigint>, counts array<bigint>"
-    blocks = stored(docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(aligned, schema), "alignments")
+    blocks = stored(docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(aligned, schema), "alignments", BLOCKS_PER_FILE)
     counted = blocks.select(F.explode(F.arrays_zip("pairs", "counts")).alias("x")).groupBy(F.col("x.pairs").alias("pair")).agg(F.sum("x.counts").alias("count"))
     counted = stored(counted.where("count > 0"), "pair-counts")
     right = F.col("pair").bitwiseAND((1 << 32) - 1)

@@ -12,14 +12,15 @@ from pyspark.sql import DataFrame
 from shopstream.session import run_folder
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, rows_per_file: int = 0) -> DataFrame:
     """Write ``df`` once to a new folder of the shared root and read it back.
 
     For results that several later steps read: the work is done once, and a
-    lost executor costs only a new read.
+    lost executor costs only a new read. Rows of several megabytes need a limit of ``rows_per_file``,
+    as a task holds a hundred rows or more of a Parquet file in memory at once, on writing and on reading.
     """
     folder = run_folder(df.sparkSession, name)
-    df.write.parquet(folder)
+    df.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 

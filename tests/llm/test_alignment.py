@@ -9,8 +9,10 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from shopstream.llm import alignment
+from shopstream.llm.storage import stored
 
 A_FILE, B_FILE = (os.path.join(os.environ["TOKENIZER_DIR"], x) for x in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
 ODD = [
@@ -106,3 +108,13 @@ def test_row_product_matches_dense_matrices(monkeypatch):
     for row, column, value in alignment.row_product(*sparse):
         got[row, column] += value
     assert (got == a.astype(int) @ b.astype(int)).all()
+
+
+def test_few_blocks_share_a_file(monkeypatch, spark):
+    tables = []
+    monkeypatch.setattr(alignment, "stored", lambda *given: tables.append(stored(*given)) or tables[-1])
+    text = "one two " * (alignment.BLOCK_BYTES // 8 + 1)
+    docs = spark.range(alignment.BLOCKS_PER_FILE + 2).coalesce(1).select(F.col("id").alias("doc_id"), F.lit(text).alias("text"))
+    assert alignment.align_texts(docs, A_FILE, B_FILE).count() == alignment.BLOCKS_PER_FILE + 2
+    sizes = [row["count"] for row in tables[0].groupBy(F.input_file_name()).count().collect()]
+    assert sorted(sizes) == [2, alignment.BLOCKS_PER_FILE]
