@@ -9,13 +9,20 @@ longer passage goes as a whole.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopstream.llm.storage import stored
 
-#: After a line break, after the spaces behind a sentence, and after full-width marks, which no space follows.
-_CUTS = r"""(?<=\n)|(?<=[ \t])(?=\S)(?<=[.!?\u2026]["'\u201d\u2019\u00bb)]?[ \t]{1,4})|(?<=[\u3002\uff01\uff1f])(?=[^\n])"""
+#: After a line break, after the spaces behind a sentence, and after full-width marks, which no space follows. Most places stand behind
+#: a letter, and most spaces behind a word: the two quick tests that pass these over halve the time.
+_CUTS = (
+    r"""(?<![!-~])(?:(?<=\n)|(?<=[.!?…"'”’») \t][ \t])(?=\S)(?<=[.!?…]["'”’»)]?[ \t]{1,4})"""
+    r"""|(?<=[。！？])(?=[^\n]))"""
+)
 
 
 def _pieces() -> F.Column:
@@ -25,13 +32,15 @@ def _pieces() -> F.Column:
 
 def _words(text: F.Column) -> F.Column:
     """Words between white space. Where only single spaces part them, counting those is much faster than splitting."""
-    spaces = F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit("")))
-    return F.when(text.rlike(r"[\t\n\x0b\f\r]|  "), F.size(F.split(text, r"\s+"))).otherwise(spaces + 1)
+    spaces = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" "), F.lit("")))
+    other = reduce(or_, [text.contains(x) for x in ("  ", "\t", "\n", "\x0b", "\f", "\r")])
+    return F.when(other, F.size(F.split(text, r"\s+"))).otherwise(spaces + 1)
 
 
 def _hashed_pieces(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``pieces``: the number, from 1, the hash and the words of each filled piece."""
-    bare = F.transform(_pieces(), lambda x: F.trim(F.rtrim(x, F.lit("\n"))))
+    # A piece holds no line break but the one at its end.
+    bare = F.transform(_pieces(), lambda x: F.trim(F.replace(x, F.lit("\n"), F.lit(""))))
     numbered = F.transform(bare, lambda x, i: F.struct((i + 1).alias("piece"), F.xxhash64(x).alias("hash"), _words(x).alias("words")))
     return docs.select("doc_id", F.filter(numbered, lambda x: x["hash"] != F.xxhash64(F.lit(""))).alias("pieces"))
 

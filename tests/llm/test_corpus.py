@@ -200,6 +200,18 @@ def test_repeated_lines_match_a_plain_search(spark):
     assert got[1]["lines_removed"] == 4 and got[0]["lines_removed"] == 0
 
 
+def test_where_texts_are_cut_and_how_words_are_counted(spark):
+    cut = {
+        "": [""], "One. Two": ["One. ", "Two"], "a.b c , d": ["a.b c , d"], 'Go?" \t (x) y.': ['Go?" \t ', "(x) y."], "a.     b": ["a.     b"], "a.) ) b": ["a.) ", ") b"],
+        "a.\n\n b\n": ["a.\n", "\n", " b\n", ""], "\u3042\u3002\u3044\uff01\n": ["\u3042\u3002", "\u3044\uff01\n", ""], "\u2026\u00bb c": ["\u2026\u00bb ", "c"],
+    }
+    docs = spark.createDataFrame([(x,) for x in cut], "text string")
+    assert {r["text"]: r["p"] for r in docs.select("text", line_dedup._pieces().alias("p")).collect()} == cut
+    words = {"one": 1, "one two": 2, "one  two": 2, "a\tb c": 3, "\u00e9t\u00e9 \u3042 b": 3, "a\x0bb\fc\rd": 4}
+    docs = spark.createDataFrame([(x,) for x in words], "text string")
+    assert {r["text"]: r["n"] for r in docs.select("text", line_dedup._words(F.col("text")).alias("n")).collect()} == words
+
+
 def test_a_heading_between_blank_lines_is_no_passage(spark):
     draw = random.Random(14)
     own = [[prose(draw, 9) for _ in range(4)] for _ in range(2)]
