@@ -25,12 +25,13 @@ from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopstream.llm.storage import file_system, new_file, stored
-from shopstream.llm.text import slices, word_blocks
+from shopstream.llm.text import flat_bytes, slices, text_blocks
 
 #: A document without an id is stored under this one.
 NO_ID = -(1 << 63)
@@ -151,21 +152,35 @@ class WordEncoder:
         if words := list(words.difference(self.seen)):
             encode(words)
 
+    def _meet(self, words: list[bytes]) -> None:
+        """Make sure that all these words are among those seen."""
+        new = set(words).difference(self.seen)
+        if len(self.seen) > KNOWN_WORDS:
+            # Common words return from the older half, rare ones are forgotten with it.
+            self.older, self.seen, new = self.seen, {}, set(words)
+        known = self.older.keys() & new
+        self.seen.update((w, self.older[w]) for w in known)
+        new = list(new - known)
+        for first in range(0, len(new), 5000):
+            self._learn(new[first : first + 5000])
+
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The token ids of each text, one after the other in ``width`` bytes each."""
         out = [[] for _ in texts]
-        for block in zip_longest(*map(word_blocks, texts), fillvalue=()):
-            new = set().union(*block).difference(self.seen)
-            if len(self.seen) > KNOWN_WORDS:
-                # Common words return from the older half, rare ones are forgotten with it.
-                self.older, self.seen, new = self.seen, {}, set().union(*block)
-            known = self.older.keys() & new
-            self.seen.update((w, self.older[w]) for w in known)
-            new = list(new - known)
-            for first in range(0, len(new), 5000):
-                self._learn(new[first : first + 5000])
-            for ids, words in zip(out, block):
-                ids.append(b"".join([self.seen[w] for w in words]))
+        for block in zip_longest(*map(text_blocks, texts), fillvalue=b""):
+            # Arrow finds the different words and puts the tokens of all words together; Python only sees each different word.
+            words = pc.ascii_split_whitespace(pa.array(block, pa.large_binary()).view(pa.large_string()))
+            bounds, numbered = words.offsets.to_numpy(), words.flatten().dictionary_encode()
+            listed = pa.ListArray.from_arrays([0, len(numbered.dictionary)], numbered.dictionary.view(pa.large_binary()))
+            different = pc.binary_join(listed, pa.scalar(b" ", pa.large_binary()))[0].as_py().split(b" ")
+            self._meet(different)
+            found = [self.seen[w] for w in different]
+            ends = np.cumsum([0, *map(len, found)])
+            tokens = pa.Array.from_buffers(pa.large_binary(), len(found), [None, pa.py_buffer(ends), pa.py_buffer(b"".join(found))])
+            data, places = flat_bytes(tokens.take(numbered.indices))
+            data, places = memoryview(data), places[bounds].tolist()
+            for ids, start, end in zip(out, places, places[1:]):
+                ids.append(data[start:end])
         return [b"".join(x) for x in out]
 
 
@@ -193,7 +208,7 @@ def write_tokens(docs: DataFrame, vocabulary_file: str, folder: str, end_id: int
     def written(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(vocabulary.value, width)
         part, places, tokens, place = TaskContext.get().partitionId(), [], 0, 0
-        batches = (x for batch in batches for x in slices(batch, 1))
+        batches = (x for batch in batches for x in slices(batch, 1, 8 << 20))
         batch = next(batches, None)
         if batch is None:
             return

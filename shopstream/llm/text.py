@@ -38,18 +38,23 @@ def slices(batch: pa.RecordBatch, column: int, size: int = 2 << 20) -> Iterator[
         first = last
 
 
-def word_blocks(text: bytes, size: int = 4 << 20) -> Iterator[list[bytes]]:
-    """Words between ASCII white space, in lists of about ``size`` bytes so that a huge text stays cheap."""
+def text_blocks(text: bytes, size: int = 4 << 20) -> Iterator[bytes]:
+    """The text in parts of about ``size`` bytes that end at ASCII white space, so that a huge text stays cheap."""
     start = 0
     while start < len(text):
         end = start + size
         if end < len(text):
             space = SPACE.search(text, end)
             end = space.start() if space else len(text)
-        yield text[start:end].split()
+        yield text[start:end]
         start = end
 
 
+def word_blocks(text: bytes, size: int = 4 << 20) -> Iterator[list[bytes]]:
+    """Words between ASCII white space, in lists that cover about ``size`` bytes each."""
+    return (block.split() for block in text_blocks(text, size))
+
+
 def word_bounds(data: np.ndarray, inside: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Starts and ends of the runs of bytes that ``inside`` marks, and the row each run belongs to.
 

@@ -264,6 +264,17 @@ def test_words_put_together_from_parts_have_the_tokens_of_the_whole_text():
     assert [np.frombuffer(ids, "<u2").tolist() for ids in got] == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
 
 
+def test_only_ascii_white_space_parts_words():
+    from tokenizers import Tokenizer
+
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer, encoder = Tokenizer.from_file(file), records.WordEncoder(open(file, encoding="utf-8").read(), 2)
+    texts = ["", " \t\x0b\f\r\n", "a\x0bb\fc  d\re\n", "a\u00a0b \u3000c\u2028d", "same same  Same", "", "last"] + ["wide " * 1_000_000]
+    got = [np.frombuffer(ids, "<u2").tolist() for ids in encoder.encode([text.encode() for text in texts])]
+    assert got[:-1] == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts[:-1]]
+    assert got[-1] == tokenizer.encode("wide", add_special_tokens=False).ids * 1_000_000
+
+
 def test_languages_of_held_out_texts(spark):
     draw = random.Random(7)
     alphabets = {"xx": "abcdeo", "yy": "fghijou", "zz": "klmnpqa"}
